@@ -62,3 +62,30 @@ def legacy_split(value) -> Column:
     # Every trailing comma is followed by no quote, so it is a separator and
     # the empty fields it leaves would be dropped; strip them up front.
     return F.split(F.regexp_replace(v, r",+$", ""), _LEGACY_SEPARATOR, -1)
+
+
+def with_split_record(df, value, ok_name: str = "_quoted_ok", fields_name: str = "_f"):
+    """Adds ``ok_name`` (record well quoted) and ``fields_name`` (its raw
+    fields, null when not well quoted) to ``df``, computed once per row.
+
+    The pair is produced by exploding a one-element array, so each input
+    row yields exactly one output row. Filters on parsed values (such as
+    ``reason IS NULL``) cannot be pushed below a generator that produces the
+    columns they read; without it Catalyst would inline the regex split
+    into every predicate that reads a field and evaluate it many times.
+    """
+    v = _col(value)
+    ok = is_well_quoted(v)
+    pair = F.struct(ok.alias(ok_name), F.when(ok, csv_fields(v)).alias(fields_name))
+    return (
+        df.withColumn("_split", F.explode(F.array(pair)))
+        .withColumn(ok_name, F.col("_split." + ok_name))
+        .withColumn(fields_name, F.col("_split." + fields_name))
+        .drop("_split")
+    )
+
+
+def with_legacy_split(df, value, fields_name: str = "_f"):
+    """Adds the legacy split of ``value`` as ``fields_name``, computed once
+    per row (see ``with_split_record``)."""
+    return df.withColumn(fields_name, F.explode(F.array(legacy_split(_col(value)))))

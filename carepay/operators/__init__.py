@@ -3,9 +3,13 @@
 from carepay.operators.latest import latest_per_key, merge_keyed
 from carepay.operators.ranking import rank_all, top_k, top_k_per_group
 from carepay.operators.lookup import find_documents, count_matches
+from carepay.operators.export import clustered_copy, to_documents, write_documents
 
 __all__ = [
+    "clustered_copy",
     "count_matches",
+    "to_documents",
+    "write_documents",
     "find_documents",
     "latest_per_key",
     "merge_keyed",

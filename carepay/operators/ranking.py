@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepay.session import checkpoint_folder
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
@@ -43,6 +45,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     place inside its own partition. Only one count per partition is
     broadcast, a size bounded by the partition count.
     """
+    checkpoint_folder(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(

@@ -19,18 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepay.functions import (
-    csv_fields,
     exact_sum,
     field,
-    is_well_quoted,
     java_trim,
     join_key,
-    legacy_split,
     nullif_empty,
     parse_legacy_double,
     parse_money,
     unquote,
 )
+from carepay.functions.csv_fields import with_legacy_split, with_split_record
 from carepay.operators import latest_per_key, top_k
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import CHARGE_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_MEASURES, CHARGE_TEXT_COLUMNS
@@ -63,11 +61,7 @@ def parse_charge_messages(messages: DataFrame) -> DataFrame:
     ``provider_id`` (empty provider id).
     """
     value = F.coalesce(F.col("value"), F.lit(""))
-    staged = messages.select(
-        *MESSAGE_COLUMNS,
-        is_well_quoted(value).alias("_quoted_ok"),
-        F.when(is_well_quoted(value), csv_fields(value)).alias("_f"),
-    )
+    staged = with_split_record(messages.select(*MESSAGE_COLUMNS), value)
     f0 = unquote(field("_f", 0))
     hyphen = F.instr(f0, "-")
     code = java_trim(F.substring_index(f0, "-", 1))
@@ -109,7 +103,7 @@ def parse_charge_messages_legacy(messages: DataFrame) -> DataFrame:
     and read a decimal floating literal, anything else giving 0.0.
     """
     value = F.coalesce(F.col("value"), F.lit(""))
-    staged = messages.select(*MESSAGE_COLUMNS, legacy_split(value).alias("_f"))
+    staged = with_legacy_split(messages.select(*MESSAGE_COLUMNS), value)
     staged = staged.select(
         *MESSAGE_COLUMNS,
         "_f",

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepay.functions import (
-    csv_fields,
     exact_sum,
     field,
-    is_well_quoted,
     join_key,
     key_prefix,
     month_literal,
@@ -26,6 +24,7 @@ from carepay.functions import (
     parse_amount,
     unquote,
 )
+from carepay.functions.csv_fields import with_split_record
 from carepay.operators import count_matches, find_documents, latest_per_key, rank_all, top_k, top_k_per_group
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import (
@@ -63,11 +62,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
     the header's first name), ``physician_id`` and ``record_id`` (empty).
     """
     value = F.coalesce(F.col("value"), F.lit(""))
-    staged = messages.select(
-        *MESSAGE_COLUMNS,
-        is_well_quoted(value).alias("_quoted_ok"),
-        F.when(is_well_quoted(value), csv_fields(value)).alias("_f"),
-    )
+    staged = with_split_record(messages.select(*MESSAGE_COLUMNS), value)
     pos = PAYMENT_FIELD_POSITIONS
     parsed = staged.select(
         *MESSAGE_COLUMNS,

@@ -24,14 +24,19 @@ REPORT_SUMS = [
     ("sum_avg_total_payments", "avg_total_payments"),
     ("sum_total_discharges", "total_discharges"),
 ]
-REPORT_ORDER = [
-    asc("provider_state"),
-    desc("provider_total"),
-    asc("provider_id"),
-    asc("provider_name"),
-    desc("drg_total"),
-    asc("drg_definition"),
-]
+
+
+def report_order() -> list:
+    """State, hospitals by total descending (then id and name), DRGs by
+    total descending (then description); nulls last in every key."""
+    return [
+        asc("provider_state"),
+        desc("provider_total"),
+        asc("provider_id"),
+        asc("provider_name"),
+        desc("drg_total"),
+        asc("drg_definition"),
+    ]
 
 
 def report_cells(charges: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def provider_report(charges: DataFrame, with_order: bool = True) -> DataFrame:
     report = report.select(*columns)
     if not with_order:
         return report
-    ranked = rank_all(report, REPORT_ORDER, "report_order")
+    ranked = rank_all(report, report_order(), "report_order")
     return ranked.select(*columns, F.col("report_order").cast("bigint"))
 
 
