@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 # A decimal floating literal as Java's Double.parseDouble reads it:
 # sign, digits, optional point and fraction, exponent, type suffix.
-_FLOAT_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?$"
+_FLOAT_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?\z"
 
 
 def _col(c) -> Column:
@@ -48,7 +48,7 @@ def parse_legacy_double(c, default: float = 0.0) -> Column:
     """The legacy money parser: drop every ``$``, trim, read a decimal
     floating literal (a trailing d or f allowed); anything else gives ``default``."""
     t = java_trim(F.translate(_col(c), "$", ""))
-    number = F.regexp_replace(t, r"[dDfF]$", "")
+    number = F.regexp_replace(t, r"[dDfF]\z", "")
     return F.when(t.rlike(_FLOAT_LITERAL), number.cast("double")).otherwise(F.lit(default))
 
 

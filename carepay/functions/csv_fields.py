@@ -14,7 +14,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?'
 
 # A whole record made only of well-formed fields. A record that fails this
 # has an unclosed quote or text glued to a closing quote.
-_RECORD = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+$"
+_RECORD = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+\z"
 
 # Extracts field i as group 1 when run over the record with a comma appended.
 _FIELD_THEN_COMMA = r"(" + _FIELD + r"),"

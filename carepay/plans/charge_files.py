@@ -21,13 +21,13 @@ from carepay.schemas import CHARGE_BATCH_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_FIL
 def clean_line(line) -> F.Column:
     """The line without a leading byte-order mark or a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r\z", "")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line but each file's header (line 1) and empty lines, as
     ``value`` with a trailing carriage return removed and nothing repaired."""
-    value = F.regexp_replace(F.col("line"), "\r$", "")
+    value = F.regexp_replace(F.col("line"), r"\r\z", "")
     return (
         lines.where(F.col("line_no") != 1)
         .select("file_name", "line_no", value.alias("value"))

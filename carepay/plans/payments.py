@@ -275,7 +275,7 @@ def top_physicians_per_payer(payments: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("payer", "physician_id", "total", "rank")
 
 
-_MM_DD_YYYY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_MM_DD_YYYY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def payment_month(date_text: F.Column) -> F.Column:
