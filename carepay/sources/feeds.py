@@ -34,13 +34,29 @@ def parse_topic_list(topics: str | Sequence[str] | None) -> list[str] | None:
     return sorted({t.strip() for t in items if t.strip()})
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads an input read as too few splits over the cluster.
+
+    Parsing raw lines costs CPU per row. A small file stored as one Parquet
+    row group is read as a single split, so one task would parse it all;
+    when the scan has fewer partitions than the cluster's default
+    parallelism, rows are dealt round-robin to that many partitions. A large
+    input already has at least that many splits and is left alone, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str, topics: str | Sequence[str] | None = None) -> DataFrame:
     """All messages of a landed topic table, optionally only some topics.
 
     The topic filter is pushed to the Parquet scan.
     """
     df = spark.read.schema(FEED_SCHEMA).parquet(path)
-    return _only_topics(df, parse_topic_list(topics))
+    return spread(_only_topics(df, parse_topic_list(topics)))
 
 
 def read_feed_stream(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepay.schemas import FILE_LINE_SCHEMA
+from carepay.sources.feeds import spread
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table of landed file lines: (file_name, line_no, line)."""
-    return spark.read.schema(FILE_LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FILE_LINE_SCHEMA).parquet(path))
 
 
 def read_text_lines(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:

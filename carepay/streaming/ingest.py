@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carepay import tables
+from carepay.sources.feeds import spread
 
 Parser = Callable[[DataFrame], DataFrame]
 AfterBatch = Callable[[DataFrame, int], None]
@@ -55,7 +56,7 @@ def start_keyed_ingest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables.load_batch(parser(batch), table, key, row_columns, stream_run_id(batch), batch_id)
+        tables.load_batch(parser(spread(batch)), table, key, row_columns, stream_run_id(batch), batch_id)
         if after_batch is not None:
             after_batch(batch, batch_id)
 
