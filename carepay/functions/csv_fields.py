@@ -1,24 +1,31 @@
 """Splitting one CSV record held in a string column into its fields.
 
-A record is comma-separated; a field may be enclosed in double quotes, and
-inside quotes a doubled quote stands for one quote. The patterns use
-possessive quantifiers so that Java's regex engine neither backtracks nor
-recurses per character on very long fields.
+A record is comma-separated. A quote is special only at the start of a
+field: the field is then quoted, a doubled quote inside it stands for one
+quote, and a single quote closes it; any text after the closing quote, up
+to the next comma, is kept as it is. A quoted field that never closes makes
+the record malformed. The patterns use possessive quantifiers so that
+Java's regex engine neither backtracks nor recurses per character on very
+long fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted field, or an unquoted one that does not start with a quote.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?'
+# One field: quoted (with an optional tail after the closing quote), or
+# unquoted and not starting with a quote, or empty.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?:[^,"][^,]*+)?|(?:[^,"][^,]*+)?'
 
-# A whole record made only of well-formed fields. A record that fails this
-# has an unclosed quote or text glued to a closing quote.
+# A whole record made only of such fields; failing it means a quoted field
+# was left open.
 _RECORD = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+\z"
 
-# Extracts field i as group 1 when run over the record with a comma appended.
+# Extracts each field as group 1 when run over the record with a comma appended.
 _FIELD_THEN_COMMA = r"(" + _FIELD + r"),"
 
+# The quoted part and the tail of a quoted field.
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
+
 # The legacy line splitter: a comma followed by an even number of quotes
 # up to the end of the line separates fields.
 _LEGACY_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
@@ -49,10 +56,12 @@ def field(fields, i: int) -> Column:
 
 
 def unquote(raw) -> Column:
-    """Removes the enclosing quotes of a quoted field and undoubles inner quotes."""
+    """The value of a raw field: a quoted field loses its enclosing quotes,
+    doubled quotes become single, and its tail is appended unchanged."""
     r = _col(raw)
-    stripped = F.substring(r, F.lit(2), F.length(r) - F.lit(2))
-    return F.when(r.startswith('"'), F.replace(stripped, F.lit('""'), F.lit('"'))).otherwise(r)
+    inner = F.regexp_extract(r, _QUOTED, 1)
+    tail = F.regexp_extract(r, _QUOTED, 2)
+    return F.when(r.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(r)
 
 
 def legacy_split(value) -> Column:

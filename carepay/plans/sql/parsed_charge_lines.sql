@@ -9,16 +9,16 @@ SELECT file_name, line_no, v AS value,
        money[11] AS avg_total_payments, money[12] AS avg_medicare_payments
 FROM (
   SELECT *,
-         list_transform(f, lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS uq,
+         list_transform(f, lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 1), '""', '"') || regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 2) ELSE x END, '')) AS uq,
          list_transform(f, lambda x:
-           CASE WHEN regexp_full_match(regexp_replace(translate(CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '$,', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+           CASE WHEN regexp_full_match(regexp_replace(translate(CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 1), '""', '"') || regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 2) ELSE x END, '$,', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
                                        '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)')
-                THEN CAST(regexp_replace(translate(CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '$,', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)
+                THEN CAST(regexp_replace(translate(CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 1), '""', '"') || regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 2) ELSE x END, '$,', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)
                 ELSE 0.0 END) AS money
   FROM (
-    SELECT *, CASE WHEN ok THEN regexp_extract_all(v || ',', '("[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?),', 1) END AS f
+    SELECT *, CASE WHEN ok THEN regexp_extract_all(v || ',', '("[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?),', 1) END AS f
     FROM (
-      SELECT *, regexp_full_match(v, '(?:"[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?)(?:,(?:"[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?))*') AS ok
+      SELECT *, regexp_full_match(v, '(?:"[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?)(?:,(?:"[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?))*') AS ok
       FROM (
         SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS v
         FROM charge_files

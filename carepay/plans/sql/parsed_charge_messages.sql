@@ -30,13 +30,13 @@ FROM (
                   ELSE 0.0 END) AS money
     FROM (
       SELECT *, list_transform(f, lambda x:
-               CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS uq
+               CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 1), '""', '"') || regexp_extract(x, '(?s)^"([^"]*(?:""[^"]*)*)"(.*)$', 2) ELSE x END) AS uq
       FROM (
-        SELECT *, CASE WHEN ok THEN regexp_extract_all(v || ',', '("[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?),', 1) END AS f
+        SELECT *, CASE WHEN ok THEN regexp_extract_all(v || ',', '("[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?),', 1) END AS f
         FROM (
           SELECT topic, "partition", "offset", published_at, value, coalesce(value, '') AS v,
                  regexp_full_match(coalesce(value, ''),
-                   '(?:"[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?)(?:,(?:"[^"]*(?:""[^"]*)*"|(?:[^,"][^,]*)?))*') AS ok
+                   '(?:"[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?)(?:,(?:"[^"]*(?:""[^"]*)*"(?:[^,"][^,]*)?|(?:[^,"][^,]*)?))*') AS ok
           FROM charge_feed
         )
       )
