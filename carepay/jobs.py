@@ -543,3 +543,21 @@ def approx_distinct_payers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.payment_corrections(P.parse_payment_messages(payment_messages(spark, source_dir)))
+
+
+# Feed quality ---------------------------------------------------------------------
+
+
+def charge_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined charge messages counted per topic and reason."""
+    return P.reject_summary(C.parse_charge_messages(charge_messages(spark, source_dir)))
+
+
+def payment_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined payment messages counted per topic and reason."""
+    return P.reject_summary(P.parse_payment_messages(payment_messages(spark, source_dir)))
+
+
+def payer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer ids with several name spellings and names shared by ids."""
+    return P.payer_name_variants(P.parse_payment_messages(payment_messages(spark, source_dir)))

@@ -11,7 +11,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepay.functions import (
@@ -71,7 +71,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         _csv_value(field("_f", 0)).alias("_change_type"),
         *[
             _csv_value(field("_f", pos[name])).alias(name)
-            for name in ("physician_id", "date_payment", "payer", "physician_specialty", "nature_of_payment", "record_id")
+            for name in ("physician_id", "date_payment", "payer", "physician_specialty", "nature_of_payment", "record_id", "payer_id")
         ],
         parse_amount(_csv_value(field("_f", pos["amount"]))).alias("amount"),
     )
@@ -88,6 +88,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         reason.alias("reason"),
         key.alias("_id"),
         *PAYMENT_COLUMNS[1:],
+        "payer_id",
         payment_version().alias("_version"),
     )
 
@@ -316,6 +317,42 @@ def approx_distinct_payers(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def payer_name_variants(parsed: DataFrame) -> DataFrame:
+    """Manufacturer ids paying under more than one spelling of their name,
+    and names used by more than one id, from accepted messages.
+
+    One row per (payer_id, payer) pair involved, with its message count,
+    the number of names its id uses and the number of ids its name has.
+    Pairs are aggregated first (partially, map-side), so the windows that
+    count names per id and ids per name see one row per pair, however many
+    messages the largest manufacturer sends.
+    """
+    pairs = (
+        parsed.where(F.col("reason").isNull())
+        .groupBy("payer_id", "payer")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    by_id = Window.partitionBy("payer_id")
+    by_name = Window.partitionBy("payer")
+    counted = pairs.select(
+        "payer_id",
+        "payer",
+        "messages",
+        F.count(F.lit(1)).over(by_id).alias("names_for_id"),
+        F.count(F.lit(1)).over(by_name).alias("ids_for_name"),
+    )
+    return counted.where((F.col("names_for_id") > 1) | (F.col("ids_for_name") > 1))
+
+
+def reject_summary(parsed: DataFrame) -> DataFrame:
+    """Quarantined messages per topic and reason."""
+    return (
+        parsed.where(F.col("reason").isNotNull())
+        .groupBy("topic", "reason")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def payment_corrections(parsed: DataFrame) -> DataFrame:
     """Keys whose accepted messages carry more than one distinct amount,
     with the first and final amount and the number of messages."""

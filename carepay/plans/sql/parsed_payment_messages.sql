@@ -12,7 +12,7 @@ SELECT topic, "partition", "offset", published_at, value,
                                    '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)')
             THEN CAST(regexp_replace(replace(c[31], ',', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)
             ELSE 0.0 END AS amount,
-       c[20] AS physician_specialty, c[35] AS nature_of_payment
+       c[20] AS physician_specialty, c[35] AS nature_of_payment, c[27] AS payer_id
 FROM (
   SELECT *, list_transform(f, lambda x:
            CASE WHEN x = '' THEN NULL

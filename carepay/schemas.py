@@ -116,6 +116,7 @@ PAYMENT_FIELD_POSITIONS = {
     "date_payment": 31,
     "nature_of_payment": 34,
     "record_id": 45,
+    "payer_id": 26,
 }
 PAYMENT_FIELD_COUNT = 49
 PAYMENT_HEADER_FIRST_FIELD = "Change_Type"
