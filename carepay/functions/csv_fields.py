@@ -57,11 +57,22 @@ def field(fields, i: int) -> Column:
 
 def unquote(raw) -> Column:
     """The value of a raw field: a quoted field loses its enclosing quotes,
-    doubled quotes become single, and its tail is appended unchanged."""
+    doubled quotes become single, and its tail is appended unchanged.
+
+    The common case, a quoted field ending at its closing quote, is handled
+    with plain string functions; only fields with text after the closing
+    quote go through the regular expression.
+    """
     r = _col(raw)
-    inner = F.regexp_extract(r, _QUOTED, 1)
+    inner = F.substring(r, F.lit(2), F.length(r) - F.lit(2))
+    simple = (F.length(r) >= 2) & r.endswith('"') & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"')
+    head = F.regexp_extract(r, _QUOTED, 1)
     tail = F.regexp_extract(r, _QUOTED, 2)
-    return F.when(r.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(r)
+    return (
+        F.when(~r.startswith('"'), r)
+        .when(simple, F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
+    )
 
 
 def legacy_split(value) -> Column:
@@ -73,24 +84,37 @@ def legacy_split(value) -> Column:
     return F.split(F.regexp_replace(v, r",+$", ""), _LEGACY_SEPARATOR, -1)
 
 
+def once_per_row(df, name: str, **columns):
+    """Adds struct column ``name`` holding ``columns``, each evaluated once per row.
+
+    The struct comes from exploding a one-element array, so each input row
+    yields exactly one output row. Filters that read its fields (such as
+    ``reason IS NULL`` after parsing) cannot be pushed below the generator
+    that produces them; without it Catalyst would inline an expensive
+    expression such as a regex split into every predicate that reads a
+    value derived from it, and evaluate it many times per row.
+    """
+    return df.withColumn(name, F.explode(F.array(F.struct(*[c.alias(k) for k, c in columns.items()]))))
+
+
 def with_split_record(df, value, ok_name: str = "_quoted_ok", fields_name: str = "_f"):
     """Adds ``ok_name`` (record well quoted) and ``fields_name`` (its raw
-    fields, null when not well quoted) to ``df``, computed once per row.
+    fields) to ``df``, splitting each record once.
 
-    The pair is produced by exploding a one-element array, so each input
-    row yields exactly one output row. Filters on parsed values (such as
-    ``reason IS NULL``) cannot be pushed below a generator that produces the
-    columns they read; without it Catalyst would inline the regex split
-    into every predicate that reads a field and evaluate it many times.
+    The split walks the record field by field and skips a character only
+    where a quoted field is left open, so the record is well quoted exactly
+    when its fields joined by commas give the record back; that check
+    replaces a second regular-expression pass over the line.
     """
     v = _col(value)
-    ok = is_well_quoted(v)
-    pair = F.struct(ok.alias(ok_name), F.when(ok, csv_fields(v)).alias(fields_name))
+    staged = once_per_row(df, "_split", fields=csv_fields(v))
+    checked = once_per_row(
+        staged, "_checked", ok=F.array_join(F.col("_split.fields"), ",") == v, fields=F.col("_split.fields")
+    )
     return (
-        df.withColumn("_split", F.explode(F.array(pair)))
-        .withColumn(ok_name, F.col("_split." + ok_name))
-        .withColumn(fields_name, F.col("_split." + fields_name))
-        .drop("_split")
+        checked.withColumn(ok_name, F.col("_checked.ok"))
+        .withColumn(fields_name, F.col("_checked.fields"))
+        .drop("_split", "_checked")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepay.functions import csv_fields, field, is_well_quoted, join_key, nullif_empty, parse_money, unquote
-from carepay.functions.csv_fields import with_split_record
+from carepay.functions.csv_fields import once_per_row, with_split_record
 from carepay.schemas import CHARGE_BATCH_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_FILE_HEADER, CHARGE_MEASURES
 
 
@@ -63,33 +63,37 @@ def parse_charge_lines(lines: DataFrame) -> DataFrame:
     ).where(F.col("value") != "")
     staged = with_split_record(staged, "value", "_ok")
     names = [stored for _, stored in CHARGE_FILE_HEADER]
-    text = [n for n in names if n not in CHARGE_MEASURES]
-    parsed = staged.select(
-        "file_name",
-        "line_no",
-        "value",
-        "_ok",
-        F.size("_f").alias("_n"),
-        *[nullif_empty(unquote(field("_f", names.index(n)))).alias(n) for n in text],
-        *[parse_money(unquote(field("_f", names.index(n)))).alias(n) for n in CHARGE_MEASURES],
+    staged = once_per_row(
+        staged,
+        "_u",
+        ok=F.col("_ok"),
+        n=F.size("_f"),
+        **{n: unquote(field("_f", i)) for i, n in enumerate(names)},
     )
+    text = [n for n in names if n not in CHARGE_MEASURES]
+
+    def u(name: str) -> F.Column:
+        return F.col("_u." + name)
+
+    provider_id = nullif_empty(u("provider_id"))
     reason = (
-        F.when(~F.col("_ok"), F.lit("quotes"))
-        .when(F.col("_n") != CHARGE_FIELD_COUNT, F.lit("field_count"))
-        .when(F.col("provider_id").isNull(), F.lit("provider_id"))
+        F.when(~u("ok"), F.lit("quotes"))
+        .when(u("n") != CHARGE_FIELD_COUNT, F.lit("field_count"))
+        .when(provider_id.isNull(), F.lit("provider_id"))
     )
     key = join_key(
-        "provider_id",
-        F.coalesce(F.col("hospital_description"), F.lit("")),
-        F.coalesce(F.col("drg_definition"), F.lit("")),
+        provider_id,
+        F.coalesce(nullif_empty(u("hospital_description")), F.lit("")),
+        F.coalesce(nullif_empty(u("drg_definition")), F.lit("")),
     )
-    return parsed.select(
+    return staged.select(
         "file_name",
         "line_no",
         "value",
         reason.alias("reason"),
         key.alias("_id"),
-        *CHARGE_BATCH_COLUMNS[1:],
+        *[nullif_empty(u(n)).alias(n) for n in text],
+        *[parse_money(u(n)).alias(n) for n in CHARGE_MEASURES],
         F.struct("file_name", "line_no").alias("_version"),
     )
 

@@ -28,7 +28,7 @@ from carepay.functions import (
     parse_money,
     unquote,
 )
-from carepay.functions.csv_fields import with_legacy_split, with_split_record
+from carepay.functions.csv_fields import once_per_row, with_legacy_split, with_split_record
 from carepay.operators import latest_per_key, top_k
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import CHARGE_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_MEASURES, CHARGE_TEXT_COLUMNS
@@ -63,34 +63,40 @@ def parse_charge_messages(messages: DataFrame) -> DataFrame:
     value = F.coalesce(F.col("value"), F.lit(""))
     staged = with_split_record(messages.select(*MESSAGE_COLUMNS), value)
     f0 = unquote(field("_f", 0))
-    hyphen = F.instr(f0, "-")
-    code = java_trim(F.substring_index(f0, "-", 1))
-    definition = java_trim(F.substring(f0, hyphen + 1, 1 << 30))
-    parsed = staged.select(
-        *MESSAGE_COLUMNS,
-        "_quoted_ok",
-        F.size("_f").alias("_n"),
-        hyphen.alias("_hyphen"),
-        code.alias("drg_code"),
-        definition.alias("drg_definition"),
-        *[nullif_empty(unquote(field("_f", i + 1))).alias(name) for i, name in enumerate(_PROVIDER_FIELDS)],
-        *[parse_money(unquote(field("_f", 8 + i))).alias(name) for i, name in enumerate(CHARGE_MEASURES)],
+    staged = once_per_row(
+        staged,
+        "_u",
+        ok=F.col("_quoted_ok"),
+        n=F.size("_f"),
+        hyphen=F.instr(f0, "-"),
+        drg_code=java_trim(F.substring_index(f0, "-", 1)),
+        drg_definition=java_trim(F.substring(f0, F.instr(f0, "-") + 1, 1 << 30)),
+        **{name: nullif_empty(unquote(field("_f", i + 1))) for i, name in enumerate(_PROVIDER_FIELDS)},
+        **{name: unquote(field("_f", 8 + i)) for i, name in enumerate(CHARGE_MEASURES)},
     )
+    u = _parsed
     reason = (
-        F.when(~F.col("_quoted_ok"), F.lit("quotes"))
-        .when(F.col("_n") != CHARGE_FIELD_COUNT, F.lit("field_count"))
-        .when((F.col("_hyphen") == 0) | (F.col("drg_code") == "") | (F.col("drg_definition") == ""), F.lit("drg"))
-        .when(F.col("provider_id").isNull(), F.lit("provider_id"))
+        F.when(~u("ok"), F.lit("quotes"))
+        .when(u("n") != CHARGE_FIELD_COUNT, F.lit("field_count"))
+        .when((u("hyphen") == 0) | (u("drg_code") == "") | (u("drg_definition") == ""), F.lit("drg"))
+        .when(u("provider_id").isNull(), F.lit("provider_id"))
     )
-    return parsed.select(
+    return staged.select(
         *MESSAGE_COLUMNS,
         reason.alias("reason"),
-        join_key("provider_id", "drg_code").alias("_id"),
-        *CHARGE_COLUMNS[1:],
+        join_key(u("provider_id"), u("drg_code")).alias("_id"),
+        u("drg_code").alias("drg_code"),
+        u("drg_definition").alias("drg_definition"),
+        *[u(name).alias(name) for name in _PROVIDER_FIELDS],
+        *[parse_money(u(name)).alias(name) for name in CHARGE_MEASURES],
         charge_version().alias("_version"),
     )
 
 
+def _parsed(name: str) -> F.Column:
+    return F.col("_u." + name)
+
+
 def parse_charge_messages_legacy(messages: DataFrame) -> DataFrame:
     """The original parser's values, quirks included.
 
@@ -104,28 +110,29 @@ def parse_charge_messages_legacy(messages: DataFrame) -> DataFrame:
     """
     value = F.coalesce(F.col("value"), F.lit(""))
     staged = with_legacy_split(messages.select(*MESSAGE_COLUMNS), value)
-    staged = staged.select(
-        *MESSAGE_COLUMNS,
-        "_f",
-        F.split(F.regexp_replace(field("_f", 0), r"-+$", ""), "-", -1).alias("_drg"),
-    )
-    parsed = staged.select(
-        *MESSAGE_COLUMNS,
-        F.size("_f").alias("_n"),
-        F.size("_drg").alias("_pieces"),
-        java_trim(field("_drg", 0)).alias("drg_code"),
-        java_trim(field("_drg", 1)).alias("drg_definition"),
-        field("_f", 1).alias("provider_id"),
-        F.translate(field("_f", 2), '"', "").alias("provider_name"),
-        *[field("_f", 3 + i).alias(name) for i, name in enumerate(_PROVIDER_FIELDS[2:])],
-        *[parse_legacy_double(field("_f", 8 + i)).alias(name) for i, name in enumerate(CHARGE_MEASURES)],
+    drg = F.split(F.regexp_replace(field("_f", 0), r"-+$", ""), "-", -1)
+    staged = once_per_row(
+        staged,
+        "_u",
+        n=F.size("_f"),
+        pieces=F.size(drg),
+        drg_code=java_trim(F.get(drg, 0)),
+        drg_definition=java_trim(F.get(drg, 1)),
+        provider_id=field("_f", 1),
+        provider_name=F.translate(field("_f", 2), '"', ""),
+        **{name: field("_f", 3 + i) for i, name in enumerate(_PROVIDER_FIELDS[2:])},
+        **{name: field("_f", 8 + i) for i, name in enumerate(CHARGE_MEASURES)},
     )
-    reason = F.when(F.col("_n") < CHARGE_FIELD_COUNT, F.lit("field_count")).when(F.col("_pieces") < 2, F.lit("drg"))
-    return parsed.select(
+    u = _parsed
+    reason = F.when(u("n") < CHARGE_FIELD_COUNT, F.lit("field_count")).when(u("pieces") < 2, F.lit("drg"))
+    return staged.select(
         *MESSAGE_COLUMNS,
         reason.alias("reason"),
-        join_key("provider_id", "drg_code").alias("_id"),
-        *CHARGE_COLUMNS[1:],
+        join_key(u("provider_id"), u("drg_code")).alias("_id"),
+        u("drg_code").alias("drg_code"),
+        u("drg_definition").alias("drg_definition"),
+        *[u(name).alias(name) for name in _PROVIDER_FIELDS],
+        *[parse_legacy_double(u(name)).alias(name) for name in CHARGE_MEASURES],
         charge_version().alias("_version"),
     )
 

@@ -24,7 +24,7 @@ from carepay.functions import (
     parse_amount,
     unquote,
 )
-from carepay.functions.csv_fields import with_split_record
+from carepay.functions.csv_fields import once_per_row, with_split_record
 from carepay.operators import count_matches, find_documents, latest_per_key, rank_all, top_k, top_k_per_group
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import (
@@ -49,8 +49,8 @@ def _csv_value(raw: F.Column) -> F.Column:
     return F.when(raw != "", unquote(raw))
 
 
-def _empty(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit("")) == ""
+def _empty(c: F.Column) -> F.Column:
+    return F.coalesce(c, F.lit("")) == ""
 
 
 def parse_payment_messages(messages: DataFrame) -> DataFrame:
@@ -64,35 +64,38 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
     value = F.coalesce(F.col("value"), F.lit(""))
     staged = with_split_record(messages.select(*MESSAGE_COLUMNS), value)
     pos = PAYMENT_FIELD_POSITIONS
-    parsed = staged.select(
-        *MESSAGE_COLUMNS,
-        "_quoted_ok",
-        F.size("_f").alias("_n"),
-        _csv_value(field("_f", 0)).alias("_change_type"),
-        *[
-            _csv_value(field("_f", pos[name])).alias(name)
-            for name in ("physician_id", "date_payment", "payer", "physician_specialty", "nature_of_payment", "record_id", "payer_id")
-        ],
-        parse_amount(_csv_value(field("_f", pos["amount"]))).alias("amount"),
+    staged = once_per_row(
+        staged,
+        "_u",
+        ok=F.col("_quoted_ok"),
+        n=F.size("_f"),
+        change_type=_csv_value(field("_f", 0)),
+        **{name: _csv_value(field("_f", i)) for name, i in pos.items()},
     )
+    u = _parsed
     reason = (
-        F.when(~F.col("_quoted_ok"), F.lit("quotes"))
-        .when(F.col("_n") != PAYMENT_FIELD_COUNT, F.lit("field_count"))
-        .when(F.col("_change_type").eqNullSafe(PAYMENT_HEADER_FIRST_FIELD), F.lit("header"))
-        .when(_empty("physician_id"), F.lit("physician_id"))
-        .when(_empty("record_id"), F.lit("record_id"))
+        F.when(~u("ok"), F.lit("quotes"))
+        .when(u("n") != PAYMENT_FIELD_COUNT, F.lit("field_count"))
+        .when(u("change_type").eqNullSafe(PAYMENT_HEADER_FIRST_FIELD), F.lit("header"))
+        .when(_empty(u("physician_id")), F.lit("physician_id"))
+        .when(_empty(u("record_id")), F.lit("record_id"))
     )
-    key = join_key("physician_id", F.coalesce(F.col("date_payment"), F.lit("")), "record_id")
-    return parsed.select(
+    key = join_key(u("physician_id"), F.coalesce(u("date_payment"), F.lit("")), u("record_id"))
+    return staged.select(
         *MESSAGE_COLUMNS,
         reason.alias("reason"),
         key.alias("_id"),
-        *PAYMENT_COLUMNS[1:],
-        "payer_id",
+        *[u(name).alias(name) for name in ("physician_id", "date_payment", "payer")],
+        parse_amount(u("amount")).alias("amount"),
+        *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id")],
         payment_version().alias("_version"),
     )
 
 
+def _parsed(name: str) -> F.Column:
+    return F.col("_u." + name)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS, "_version")
 
