@@ -12,6 +12,7 @@ from carepay.functions.cleaning import (
     parse_legacy_double,
     parse_money,
     exact_sum,
+    decimal_sum,
 )
 from carepay.functions.csv_fields import (
     csv_fields,
@@ -29,6 +30,7 @@ from carepay.functions.patterns import (
 
 __all__ = [
     "csv_fields",
+    "decimal_sum",
     "exact_sum",
     "field",
     "is_well_quoted",

@@ -52,6 +52,12 @@ def parse_legacy_double(c, default: float = 0.0) -> Column:
     return F.when(t.rlike(_FLOAT_LITERAL), number.cast("double")).otherwise(F.lit(default))
 
 
+def decimal_sum(c) -> Column:
+    """Exact sum of a money column as ``decimal(38,6)``; sums of these sums
+    stay exact, so totals can be rolled up in several steps."""
+    return F.sum(_col(c).try_cast("decimal(38,6)"))
+
+
 def exact_sum(c) -> Column:
     """Sum of a money column that does not depend on row order.
 
@@ -60,4 +66,4 @@ def exact_sum(c) -> Column:
     as decimals (exact for money with up to six decimals) and the total is
     returned as a double.
     """
-    return F.sum(_col(c).try_cast("decimal(38,6)")).cast("double")
+    return decimal_sum(c).cast("double")

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepay.functions import exact_sum
+from carepay.functions import decimal_sum, exact_sum
 from carepay.operators import rank_all
+from carepay.session import checkpoint_folder
 from carepay.operators.ranking import asc, desc
 
 REPORT_DIMENSIONS = ["provider_state", "provider_id", "provider_name", "drg_definition"]
@@ -39,56 +40,72 @@ def report_order() -> list:
     ]
 
 
+def _cell_sums(charges: DataFrame) -> DataFrame:
+    # Exact decimal sums per cell; the totals below are rolled up from them.
+    return charges.groupBy(*REPORT_DIMENSIONS).agg(*[decimal_sum(src).alias(name) for name, src in REPORT_SUMS])
+
+
+def _as_double(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def report_cells(charges: DataFrame) -> DataFrame:
     """The four measures summed per report cell."""
-    return charges.groupBy(*REPORT_DIMENSIONS).agg(*[exact_sum(src).alias(name) for name, src in REPORT_SUMS])
+    return _as_double(_cell_sums(charges), [n for n, _ in REPORT_SUMS])
 
 
-def _totals(charges: DataFrame, dimension: str) -> DataFrame:
-    return charges.groupBy(dimension).agg(
+def member_totals(charges: DataFrame) -> DataFrame:
+    """Table-wide covered-charge total and row count of every hospital id
+    and every DRG description, a null member being a row of its own.
+
+    One aggregation with two grouping sets: each row is counted once per
+    dimension, partial sums are merged map-side, and ``grouping()`` tells
+    the dimensions apart even where a member is null.
+    """
+    sets = charges.groupingSets([["provider_id"], ["drg_definition"]], "provider_id", "drg_definition")
+    agg = sets.agg(
         exact_sum("avg_covered_charges").alias("total"),
         F.count(F.lit(1)).alias("row_count"),
+        F.grouping("provider_id").alias("_by_drg"),
+    )
+    by_drg = F.col("_by_drg") == 1
+    return agg.select(
+        F.when(by_drg, F.lit("drg_definition")).otherwise(F.lit("provider_id")).alias("dimension"),
+        F.when(by_drg, F.col("drg_definition")).otherwise(F.col("provider_id")).alias("member"),
+        "total",
+        "row_count",
     )
 
 
-def member_totals(charges: DataFrame) -> DataFrame:
-    """Table-wide covered-charge total and row count of every hospital id
-    and every DRG description, a null member being a row of its own."""
-    parts = [
-        _totals(charges, dim).select(
-            F.lit(dim).alias("dimension"), F.col(dim).alias("member"), "total", "row_count"
-        )
-        for dim in ("provider_id", "drg_definition")
-    ]
-    return parts[0].unionByName(parts[1])
-
-
-def _attach_total(cells: DataFrame, totals: DataFrame, dimension: str, name: str) -> DataFrame:
+def _attach_total(report: DataFrame, cells: DataFrame, dimension: str, name: str) -> DataFrame:
     # Totals have one row per member. No broadcast hint: adaptive execution
     # switches to a broadcast join when the measured totals are small and
     # keeps the sort-merge join (with skew splitting) when they are not.
-    t = totals.select(F.col(dimension).alias("_member"), F.col("total").alias(name))
-    joined = cells.join(t, cells[dimension].eqNullSafe(t["_member"]), "left")
-    return joined.drop("_member")
+    totals = cells.groupBy(dimension).agg(F.sum("sum_avg_covered_charges").alias(name))
+    t = totals.select(F.col(dimension).alias("_member"), name)
+    return report.join(t, report[dimension].eqNullSafe(t["_member"]), "left").drop("_member")
 
 
 def provider_report(charges: DataFrame, with_order: bool = True) -> DataFrame:
     """The report rows with their sort keys and ``report_order`` (1..n).
 
-    Hospital and DRG totals are aggregated from the rows with partial
-    (map-side) aggregation, one row per member, and joined back to the cells.
+    The rows are aggregated into cells once, with exact decimal sums, and
+    the cells are checkpointed: the hospital and DRG totals are rolled up
+    from the stored cells and joined back to them, so the keyed table is
+    parsed, shuffled and aggregated a single time (three branches reading
+    it would otherwise each recompute it, since their column pruning
+    differs and Spark cannot reuse the shuffle).
     """
-    cells = report_cells(charges)
-    provider_totals = _totals(charges, "provider_id")
-    drg_totals = _totals(charges, "drg_definition")
-    report = _attach_total(cells, provider_totals, "provider_id", "provider_total")
-    report = _attach_total(report, drg_totals, "drg_definition", "drg_total")
-    columns = REPORT_DIMENSIONS + [n for n, _ in REPORT_SUMS] + ["provider_total", "drg_total"]
-    report = report.select(*columns)
+    checkpoint_folder(charges.sparkSession)
+    cells = _cell_sums(charges).checkpoint(eager=True)
+    report = _attach_total(cells, cells, "provider_id", "provider_total")
+    report = _attach_total(report, cells, "drg_definition", "drg_total")
+    sums = [n for n, _ in REPORT_SUMS] + ["provider_total", "drg_total"]
+    report = _as_double(report.select(*REPORT_DIMENSIONS, *sums), sums)
     if not with_order:
         return report
     ranked = rank_all(report, report_order(), "report_order")
-    return ranked.select(*columns, F.col("report_order").cast("bigint"))
+    return ranked.select(*REPORT_DIMENSIONS, *sums, F.col("report_order").cast("bigint"))
 
 
 def provider_report_cell(
