@@ -287,13 +287,16 @@ def stream_preview(spark: SparkSession, source_dir: str, out: str | None = None,
     return spark.read.parquet(out + "/rows")
 
 
-def live_provider_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+def live_provider_report(spark: SparkSession, source_dir: str, table: str | None = None, every: int = 1) -> DataFrame:
     """Streams charges into the keyed table and refreshes the report after
-    every micro-batch; returns the last refreshed report."""
+    every ``every``-th micro-batch and when the stream stops; returns the
+    last refreshed report."""
     table = table or tables.new_location(spark, "charges-live")
     out = table + "/report"
-    refresh = report_refresher(lambda: R.provider_report(read_charges_table(spark, table)), out)
+    refresh = report_refresher(lambda: R.provider_report(read_charges_table(spark, table)), out, every)
     ingest_charges_stream(spark, source_dir, table, after_batch=refresh)
+    if every > 1:
+        R.provider_report(read_charges_table(spark, table)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -360,12 +363,15 @@ def payment_json_export(spark: SparkSession, source_dir: str, out: str | None =
     return docs.select(F.get_json_object("doc", "$._id").alias("_id"), "doc")
 
 
-def document_scan(spark: SparkSession, source_dir: str, docs: str | None = None) -> DataFrame:
-    """Reads exported payment documents with types discovered from them."""
+def document_scan(spark: SparkSession, source_dir: str, docs: str | None = None, sampling_ratio: float = 1.0) -> DataFrame:
+    """Reads exported payment documents with types discovered from them.
+
+    Discovery reads every document unless ``sampling_ratio`` is below 1.
+    """
     if docs is None:
         docs = tables.new_location(spark, "payment-docs")
         write_documents(to_documents(payments(spark, source_dir), "_id", PAYMENT_COLUMNS), docs)
-    found = read_documents(spark, docs)
+    found = read_documents(spark, docs, sampling_ratio=sampling_ratio)
     cols = []
     for name, dtype in ((f.name, f.dataType) for f in PAYMENTS_SCHEMA.fields):
         cols.append((F.col(name) if name in found.columns else F.lit(None)).cast(dtype).alias(name))
@@ -379,13 +385,16 @@ def payer_clustered_copy(spark: SparkSession, source_dir: str, out: str | None =
     return spark.read.schema(PAYMENTS_SCHEMA).parquet(out)
 
 
-def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None = None, k: int = 5) -> DataFrame:
+def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None = None, k: int = 5, every: int = 1) -> DataFrame:
     """Streams payments into the keyed table and refreshes the top natures
-    by total after every micro-batch; returns the last refresh."""
+    by total after every ``every``-th micro-batch and when the stream stops;
+    returns the last refresh."""
     table = table or tables.new_location(spark, "payments-live")
     out = table + "/top_natures"
-    refresh = report_refresher(lambda: P.top_nature_total(read_payments_table(spark, table), k), out)
+    refresh = report_refresher(lambda: P.top_nature_total(read_payments_table(spark, table), k), out, every)
     ingest_payments_stream(spark, source_dir, table, after_batch=refresh)
+    if every > 1:
+        P.top_nature_total(read_payments_table(spark, table), k).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

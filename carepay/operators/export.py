@@ -26,6 +26,11 @@ def write_documents(docs: DataFrame, path: str) -> None:
 def clustered_copy(df: DataFrame, column: str, path: str, tie: str | None = None) -> None:
     """Writes a copy range-partitioned and sorted on ``column`` so each value
     lives in few files and row groups; Parquet min/max statistics then let
-    an equality filter on ``column`` skip the rest."""
+    an equality filter on ``column`` skip the rest.
+
+    With ``tie`` (a unique column) the range partitioning runs on
+    ``(column, tie)``, so a value holding a large share of all rows is cut
+    into several contiguous partitions instead of filling one task.
+    """
     order = [column] + ([tie] if tie else [])
-    df.repartitionByRange(column).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)

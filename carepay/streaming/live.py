@@ -13,11 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 
-def report_refresher(report: Callable[[], DataFrame], out: str) -> Callable[[DataFrame, int], None]:
+def report_refresher(
+    report: Callable[[], DataFrame], out: str, every: int = 1
+) -> Callable[[DataFrame, int], None]:
     """A callback for ``start_keyed_ingest`` that rewrites ``out`` with a
-    fresh ``report()`` after each batch."""
+    fresh ``report()`` after every ``every``-th batch.
+
+    A full refresh reads the whole keyed table, so on a large table with a
+    short trigger ``every`` spaces the refreshes out; callers refresh once
+    more when the stream stops.
+    """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        report().write.mode("overwrite").parquet(out)
+        if batch_id % every == 0:
+            report().write.mode("overwrite").parquet(out)
 
     return refresh
