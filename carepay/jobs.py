@@ -35,7 +35,7 @@ from carepay.schemas import (
     PAYMENT_COLUMNS,
     PAYMENTS_SCHEMA,
 )
-from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, table_path
+from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, table_path, write_kafka
 from carepay.streaming import message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
 
 CHARGE_TOPICS = ["inpatient.charges.east", "inpatient.charges.west"]
@@ -253,11 +253,20 @@ def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = N
     return tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
 
 
-def publish_charge_files(spark: SparkSession, source_dir: str, topic_dir: str | None = None, topic: str = "inpatient.charges.files") -> DataFrame:
+def publish_charge_files(
+    spark: SparkSession,
+    source_dir: str,
+    topic_dir: str | None = None,
+    topic: str = "inpatient.charges.files",
+    kafka_servers: str | None = None,
+) -> DataFrame:
     """Appends the data lines of the landed files, unchanged and unkeyed, to
-    a topic folder (one subfolder per topic) and returns what was published."""
+    a topic folder (one subfolder per topic) and returns what was published.
+    With ``kafka_servers`` the lines are also sent to that Kafka topic."""
     topic_dir = topic_dir or tables.new_location(spark, "topics")
     lines = CF.data_lines(charge_file_lines(spark, source_dir))
+    if kafka_servers:
+        write_kafka(lines, kafka_servers, topic)
     lines.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(topic_dir)
     published = spark.read.parquet(topic_dir).where(F.col("topic") == topic)
     return published.select("file_name", "line_no", "value")

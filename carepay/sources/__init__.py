@@ -5,7 +5,9 @@ from carepay.sources.feeds import (
     read_feed_stream,
     read_kafka,
     read_kafka_stream,
+    spread,
     table_path,
+    write_kafka,
 )
 from carepay.sources.files import read_csv_with_header, read_landed_lines, read_text_lines
 from carepay.sources.documents import read_documents
@@ -19,5 +21,7 @@ __all__ = [
     "read_kafka_stream",
     "read_landed_lines",
     "read_text_lines",
+    "spread",
     "table_path",
+    "write_kafka",
 ]

@@ -135,3 +135,19 @@ def read_kafka_stream(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return _from_kafka(reader.load())
+
+
+def write_kafka(lines: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Publishes the ``value`` column, unkeyed, to a Kafka topic.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    writer = (
+        lines.select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
