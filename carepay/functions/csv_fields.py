@@ -26,9 +26,9 @@ _FIELD_THEN_COMMA = r"(" + _FIELD + r"),"
 # The quoted part and the tail of a quoted field.
 _QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
-# The legacy line splitter: a comma followed by an even number of quotes
-# up to the end of the line separates fields.
-_LEGACY_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field of the legacy splitter when quotes pair up from the start of the
+# text: commas inside a pair of quotes do not separate.
+_PAIRED_FIELD_THEN_COMMA = r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 
 
 def _col(c) -> Column:
@@ -75,13 +75,30 @@ def unquote(raw) -> Column:
     )
 
 
+def _paired_fields(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_PAIRED_FIELD_THEN_COMMA), 1)
+
+
 def legacy_split(value) -> Column:
     """Fields as the legacy parser cut them: at every comma followed by an
-    even number of quotes, keeping quotes, with trailing empty fields dropped."""
-    v = _col(value)
+    even number of quotes up to the end of the line, quotes kept, trailing
+    empty fields dropped.
+
+    Computed in linear time. A comma is followed by an even number of
+    quotes exactly when the number of quotes before it has the parity of
+    the line's total. With an even total the separators are the commas
+    outside quote pairs counted from the start; with an odd total the text
+    up to the first quote belongs to the first field and the rest of the
+    line splits the even way.
+    """
     # Every trailing comma is followed by no quote, so it is a separator and
     # the empty fields it leaves would be dropped; strip them up front.
-    return F.split(F.regexp_replace(v, r",+$", ""), _LEGACY_SEPARATOR, -1)
+    v = F.regexp_replace(_col(value), r",+\z", "")
+    quotes = F.length(v) - F.length(F.replace(v, F.lit('"'), F.lit("")))
+    head = F.substring_index(v, '"', 1)
+    rest = _paired_fields(F.substring(v, F.length(head) + 2, 1 << 30))
+    odd = F.concat(F.array(F.concat(head, F.lit('"'), F.get(rest, 0))), F.slice(rest, 2, F.size(rest)))
+    return F.when(quotes % 2 == 0, _paired_fields(v)).otherwise(odd)
 
 
 def once_per_row(df, name: str, **columns):
