@@ -35,3 +35,11 @@ def count_matches(df: DataFrame, **conditions: Column) -> DataFrame:
     return df.agg(
         *[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in conditions.items()]
     )
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Binds columns by name to a record type: one cast per field of
+    ``schema``, in its order; a field the input lacks reads as null."""
+    return df.select(
+        *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )

@@ -35,6 +35,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def conform_csv_columns(df: DataFrame) -> DataFrame:
+    """Renames the columns of a charge CSV read with ``spark.read.csv(...,
+    header=True)`` to stored names: header names are stripped of padding
+    spaces and mapped to snake case. Raises on an unexpected header."""
+    names = [c.strip() for c in df.columns]
+    expected = [name for name, _ in CHARGE_FILE_HEADER]
+    if names != expected:
+        raise ValueError("unexpected charge file header: {!r}".format(df.columns))
+    return df.toDF(*[stored for _, stored in CHARGE_FILE_HEADER])
+
+
 def header_problems(lines: DataFrame) -> DataFrame:
     """Files whose header names, stripped of padding, are not the expected ones."""
     expected = F.array(*[F.lit(name) for name, _ in CHARGE_FILE_HEADER])
