@@ -17,6 +17,8 @@ collects nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,8 @@ from carepay.schemas import (
 from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, table_path, write_kafka
 from carepay.streaming import message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
 
+LOG = logging.getLogger("carepay")
+
 CHARGE_TOPICS = ["inpatient.charges.east", "inpatient.charges.west"]
 PAYMENT_TOPICS = ["openpay.general"]
 
@@ -250,7 +254,9 @@ def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = N
         tables.write_rejects(CF.line_rejects(parsed), table, "files", 0)
     finally:
         parsed.unpersist()
-    return tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
+    loaded = tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
+    LOG.info("charge files loaded into %s: %d current rows", table, loaded.count())
+    return loaded
 
 
 def publish_charge_files(
@@ -316,13 +322,21 @@ def read_payments_table(spark: SparkSession, table: str) -> DataFrame:
     return tables.read_current(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
 
 
-def ingest_payments(spark: SparkSession, source_dir: str, table: str | None = None) -> str:
+def rebuild_payer_copy(spark: SparkSession, table: str, out: str) -> None:
+    """Rewrites the payer-clustered copy of the keyed payments table."""
+    clustered_copy(read_payments_table(spark, table), "payer", out, tie="_id")
+
+
+def ingest_payments(spark: SparkSession, source_dir: str, table: str | None = None, payer_copy: str | None = None) -> str:
     """Batch load of the payment feed into the keyed payments table; a rerun
-    rewrites the same partition."""
+    rewrites the same partition. With ``payer_copy`` the payer-clustered
+    copy is rebuilt after the load."""
     table = table or tables.new_location(spark, "payments")
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     parsed = P.parse_payment_messages(payment_messages(spark, source_dir))
     tables.load_batch(parsed, table, "_id", PAYMENT_COLUMNS, "load", 0)
+    if payer_copy:
+        rebuild_payer_copy(spark, table, payer_copy)
     return table
 
 

@@ -102,3 +102,16 @@ def test_view_sees_later_writes(spark, workdir):
     tables.create_view(spark, "charges_view_test", table, CHARGE_COLUMNS)
     assert spark.table("charges_view_test").columns == CHARGE_COLUMNS
     assert spark.sql("SHOW VIEWS").where(F.col("viewName") == "charges_view_test").count() == 1
+
+
+def test_payment_load_rerun_and_payer_copy(spark, sf0001, workdir):
+    table, copy = workdir + "/payments", workdir + "/by_payer"
+    jobs.ingest_payments(spark, sf0001, table, payer_copy=copy)
+    first = normalized([tuple(r) for r in jobs.read_payments_table(spark, table).collect()])
+    jobs.ingest_payments(spark, sf0001, table, payer_copy=copy)
+    assert normalized([tuple(r) for r in jobs.read_payments_table(spark, table).collect()]) == first
+    assert normalized([tuple(r) for r in jobs.payments(spark, sf0001).collect()]) == first
+    payer = "Helixor Biologics, Inc."
+    via_copy = jobs.find_payer(spark, sf0001, payer, clustered=copy)
+    direct = jobs.find_payer(spark, sf0001, payer)
+    assert normalized([tuple(r) for r in via_copy.collect()]) == normalized([tuple(r) for r in direct.collect()])
