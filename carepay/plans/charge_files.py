@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carepay.functions import csv_fields, field, is_well_quoted, join_key, nullif_empty, parse_money, unquote
 from carepay.functions.csv_fields import once_per_row, with_split_record
-from carepay.schemas import CHARGE_BATCH_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_FILE_HEADER, CHARGE_MEASURES
+from carepay.schemas import CHARGE_FIELD_COUNT, CHARGE_FILE_HEADER, CHARGE_MEASURES
 
 
 def clean_line(line) -> F.Column:

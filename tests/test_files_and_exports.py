@@ -8,32 +8,26 @@ import os
 import pytest
 
 from carepay import jobs
-from carepay.operators import clustered_copy, to_documents, write_documents
+from carepay.operators import clustered_copy, latest_per_key, to_documents, write_documents
 from carepay.plans import charge_files as CF
 from carepay.plans import payments as P
 from carepay.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from carepay.sources import read_documents
-from carepay.tables import create_keyed_table, read_current
 from tests.compare import normalized
-from tests.rows import charge_line, file_lines, messages, payment_line
+from tests.rows import HEADER_LINE, charge_line, file_lines, messages, payment_line
 
-HEADER = (
-    "DRG Definition,Provider Id,Provider Name,Provider Street Address,Provider City,Provider State,"
-    "Provider Zip Code,Hospital Referral Region Description, Total Discharges , Average Covered Charges ,"
-    " Average Total Payments ,Average Medicare Payments"
-)
 
 
 def landed_rows():
     # Made-up files: a byte-order mark, carriage returns, a trailing empty
     # line, a key repeated within a file and across files.
     return [
-        ("inpatient_charges_2023_00000.csv", 1, "\ufeff" + HEADER + "\r"),
+        ("inpatient_charges_2023_00000.csv", 1, "\ufeff" + HEADER_LINE + "\r"),
         ("inpatient_charges_2023_00000.csv", 2, charge_line(f8="1") + "\r"),
         ("inpatient_charges_2023_00000.csv", 3, charge_line(f8="2") + "\r"),
         ("inpatient_charges_2023_00000.csv", 4, charge_line(f1="20002") + "\r"),
         ("inpatient_charges_2023_00000.csv", 5, ""),
-        ("inpatient_charges_2024_00001.csv", 1, HEADER),
+        ("inpatient_charges_2024_00001.csv", 1, HEADER_LINE),
         ("inpatient_charges_2024_00001.csv", 2, charge_line(f8="3")),
         ("inpatient_charges_2024_00001.csv", 3, charge_line(f1="")),
         ("inpatient_charges_2024_00001.csv", 4, ",".join(charge_line().split(",")[:11])),
@@ -44,8 +38,6 @@ def landed_rows():
 def test_batch_shape_and_winner(spark):
     parsed = CF.parse_charge_lines(file_lines(spark, landed_rows()))
     assert {r.reason for r in CF.line_rejects(parsed).collect()} == {"provider_id", "field_count"}
-    from carepay.operators import latest_per_key
-
     cur = latest_per_key(parsed.where("reason is null"), "_id").collect()
     got = {r._id: r.total_discharges for r in cur}
     assert got == {
