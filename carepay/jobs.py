@@ -213,6 +213,11 @@ def drg_hospital_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.drg_hospital_counts(charges(spark, source_dir))
 
 
+def drg_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of covered charges across hospitals for every DRG."""
+    return C.drg_price_spread(charges(spark, source_dir))
+
+
 def charge_key_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.charge_key_versions(C.parse_charge_messages(charge_messages(spark, source_dir)))
 

@@ -204,6 +204,27 @@ def state_charge_totals(charges: DataFrame) -> DataFrame:
     )
 
 
+def drg_price_spread(charges: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per DRG description, how covered charges vary across hospitals:
+    hospitals billing it, lowest, median and highest average covered
+    charge, and the ratio of highest to lowest (null when the lowest is 0).
+
+    The median is ``percentile_approx``: a bounded quantile sketch merged
+    map-side, exact in rank for groups up to ``accuracy`` rows and within
+    1/``accuracy`` of the rank beyond, so the largest DRG never gathers its
+    values in one task.
+    """
+    covered = F.col("avg_covered_charges")
+    spread = charges.groupBy("drg_definition").agg(
+        F.count_distinct("provider_id").alias("hospitals"),
+        F.min(covered).alias("min_covered"),
+        F.percentile_approx(covered, 0.5, accuracy).alias("median_covered"),
+        F.max(covered).alias("max_covered"),
+    )
+    ratio = F.when(F.col("min_covered") > 0, F.col("max_covered") / F.col("min_covered"))
+    return spread.withColumn("spread_ratio", ratio)
+
+
 def charge_key_versions(parsed: DataFrame) -> DataFrame:
     """Per key: accepted messages, distinct parsed versions, first and last
     publication time.
