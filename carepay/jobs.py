@@ -70,10 +70,12 @@ FILE_VERSION = T.StructType(
 
 
 def charge_messages(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
+    """Messages of the charge feed table, optionally only some topics."""
     return read_feed(spark, table_path(source_dir, "charge_feed"), topics)
 
 
 def payment_messages(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
+    """Messages of the payment feed table, optionally only some topics."""
     return read_feed(spark, table_path(source_dir, "payment_feed"), topics)
 
 
@@ -130,6 +132,7 @@ def ingest_charges_stream(
 
 
 def read_charges_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of a stored keyed charges table."""
     return tables.read_current(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
 
 
@@ -170,10 +173,12 @@ def charge_incremental_upsert(
 
 
 def charges_over_threshold(spark: SparkSession, source_dir: str, threshold: float = 2000.0) -> DataFrame:
+    """Charge rows whose average total payment is strictly above the threshold."""
     return C.charges_over_threshold(charges(spark, source_dir), threshold)
 
 
 def provider_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key, hospital name and average total payment of every charge row."""
     return C.provider_payments(charges(spark, source_dir))
 
 
@@ -183,6 +188,7 @@ def top_drg_by_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFr
 
 
 def provider_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hospital-by-diagnosis report with its sort keys and report order."""
     return R.provider_report(charges(spark, source_dir))
 
 
@@ -194,22 +200,27 @@ def provider_report_cell(
     provider_name: str = "DORGAL HEART INSTITUTE, INC",
     drg_definition: str = "NON-ACUTE ENDOCRINE SEPSIS AGE >17",
 ) -> DataFrame:
+    """One cell of the report, selected by exact state, hospital id, name and DRG text."""
     return R.provider_report_cell(charges(spark, source_dir), state, provider_id, provider_name, drg_definition)
 
 
 def member_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Table-wide covered-charge total and row count of every hospital and DRG description."""
     return R.member_totals(charges(spark, source_dir))
 
 
 def charge_measure_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of default measures: non-null counts of text columns, sums of measures, record count."""
     return C.charge_measure_defaults(charges(spark, source_dir))
 
 
 def state_charge_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state: hospitals, rows, discharges and covered charges."""
     return C.state_charge_totals(charges(spark, source_dir))
 
 
 def drg_hospital_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per DRG description: hospitals billing it and total discharges."""
     return C.drg_hospital_counts(charges(spark, source_dir))
 
 
@@ -219,10 +230,12 @@ def drg_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def charge_key_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per charge key: accepted messages, distinct versions, first and last publication."""
     return C.charge_key_versions(C.parse_charge_messages(charge_messages(spark, source_dir)))
 
 
 def charge_table_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the streaming-shape and the batch-shape keyed charges tables."""
     batch = latest_per_key(CF.parse_charge_lines(read_landed_lines(spark, table_path(source_dir, "charge_files"))).where(F.col("reason").isNull()), "_id")
     return R.charge_table_counts(charges(spark, source_dir), batch)
 
@@ -238,6 +251,7 @@ def charges_view(spark: SparkSession, source_dir: str, table: str | None = None,
 
 
 def charge_file_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed charge file lines table."""
     return read_landed_lines(spark, table_path(source_dir, "charge_files"))
 
 
@@ -324,6 +338,7 @@ def live_provider_report(spark: SparkSession, source_dir: str, table: str | None
 
 
 def read_payments_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows of a stored keyed payments table."""
     return tables.read_current(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
 
 
@@ -371,14 +386,17 @@ def ingest_payments_stream(
 
 
 def payment_ingest(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Loads the payment feed into a keyed payments table and reads its current rows."""
     return read_payments_table(spark, ingest_payments(spark, source_dir, table))
 
 
 def payment_stream_ingest(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Streams the payment feed into a keyed payments table and reads its current rows."""
     return read_payments_table(spark, ingest_payments_stream(spark, source_dir, table))
 
 
 def payment_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined payment messages with the reason of each."""
     return P.rejects(P.parse_payment_messages(payment_messages(spark, source_dir)))
 
 
@@ -430,106 +448,132 @@ def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None =
 
 
 def payments_over_2000(spark: SparkSession, source_dir: str, threshold: float = 2000.0) -> DataFrame:
+    """Payments strictly above the threshold (2000 by default)."""
     return P.payments_over(payments(spark, source_dir), threshold)
 
 
 def payments_over_1000(spark: SparkSession, source_dir: str, threshold: float = 1000.0) -> DataFrame:
+    """Payments strictly above the threshold (1000 by default)."""
     return P.payments_over(payments(spark, source_dir), threshold)
 
 
 def physician_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key, physician id and amount of every payment."""
     return P.physician_amounts(payments(spark, source_dir))
 
 
 def physician_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and physician id of every payment."""
     return P.physician_ids(payments(spark, source_dir))
 
 
 def physician_exact(spark: SparkSession, source_dir: str, physician_id: str = "48213") -> DataFrame:
+    """Payments to exactly this physician id."""
     return P.physician_exact(payments(spark, source_dir), physician_id)
 
 
 def top_nature_by_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k natures of payment with the most payments."""
     return P.top_nature_by_count(payments(spark, source_dir), k)
 
 
 def nature_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments per nature of payment, all natures, ranked by count."""
     return P.nature_counts(payments(spark, source_dir))
 
 
 def large_payments_by_nature(spark: SparkSession, source_dir: str, threshold: float = 1000.0) -> DataFrame:
+    """Payments above the threshold per nature, all natures, ranked by count."""
     return P.large_payments_by_nature(payments(spark, source_dir), threshold)
 
 
 def top_nature_rounded(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k natures with the largest total of amounts rounded half-even to whole dollars."""
     return P.top_nature_rounded(payments(spark, source_dir), k)
 
 
 def top_specialty_with_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k specialties (null dropped) by rounded total, with their payment counts."""
     return P.top_specialty_with_count(payments(spark, source_dir), k)
 
 
 def top_specialty_rounded(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k specialties (null dropped) by rounded total."""
     return P.top_specialty_rounded(payments(spark, source_dir), k)
 
 
 def top_specialty_total(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k specialties by total amount, the missing specialty a group of its own."""
     return P.top_specialty_total(payments(spark, source_dir), k)
 
 
 def top_physician_revenue(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k physicians who received the most money."""
     return P.top_physician_revenue(payments(spark, source_dir), k)
 
 
 def top_nature_total(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k natures of payment by total amount."""
     return P.top_nature_total(payments(spark, source_dir), k)
 
 
 def specialty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per specialty, all specialties, ranked by total."""
     return P.specialty_summary(payments(spark, source_dir))
 
 
 def prefix_physician(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+    """Key, physician id and amount of payments whose key starts with the prefix."""
     return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "physician_id", "amount"])
 
 
 def prefix_specialty(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+    """Key, specialty and amount of payments whose key starts with the prefix."""
     return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "physician_specialty", "amount"])
 
 
 def prefix_amounts(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+    """Key and amount of payments whose key starts with the prefix."""
     return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "amount"])
 
 
 def find_prefix(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+    """Document-style lookup by key prefix: key and amount."""
     return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "amount"])
 
 
 def month_physician(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+    """Key, physician id and amount of payments matching the wildcard month pattern."""
     return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "physician_id", "amount"])
 
 
 def month_specialty(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+    """Key, specialty and amount of payments matching the wildcard month pattern."""
     return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "physician_specialty", "amount"])
 
 
 def find_month_wildcard(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+    """Document-style lookup by the wildcard month pattern: key and amount."""
     return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "amount"])
 
 
 def find_month_literal(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+    """Document-style lookup of payments dated in the month, matched precisely."""
     return P.by_month_literal(payments(spark, source_dir), month, ["_id", "nature_of_payment", "amount"])
 
 
 def find_large_payments(spark: SparkSession, source_dir: str, threshold: float = 10000.0) -> DataFrame:
+    """Document-style lookup of payments of at least the threshold (10000 by default)."""
     return P.find_large_payments(payments(spark, source_dir), threshold)
 
 
 def find_first_five(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n payments with the smallest keys, all fields."""
     return P.find_first(payments(spark, source_dir), n)
 
 
 def lookup_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the large-payment and literal-month lookups."""
     return P.lookup_match_counts(payments(spark, source_dir))
 
 
@@ -537,6 +581,7 @@ DEFAULT_PAYER = "Helixor Biologics, Inc."
 
 
 def payer_exact(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER) -> DataFrame:
+    """Payments by exactly this payer name."""
     return P.payer_exact(payments(spark, source_dir), payer, ["_id", "amount", "payer"])
 
 
@@ -547,38 +592,47 @@ def find_payer(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER,
 
 
 def payer_contains(spark: SparkSession, source_dir: str, text: str = "Biologics") -> DataFrame:
+    """Payments whose payer name contains the text, case-sensitive."""
     return P.payer_contains(payments(spark, source_dir), text)
 
 
 def distinct_payers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct payer names."""
     return P.distinct_payers(payments(spark, source_dir))
 
 
 def payer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, total and largest amount per payer."""
     return P.payer_summary(payments(spark, source_dir))
 
 
 def payer_nature_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per payer and nature of payment."""
     return P.payer_nature_totals(payments(spark, source_dir))
 
 
 def top_physicians_per_payer(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """For each payer, the k physicians it paid the most."""
     return P.top_physicians_per_payer(payments(spark, source_dir), k)
 
 
 def monthly_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per calendar month of valid MM/dd/yyyy payment dates."""
     return P.monthly_payment_totals(payments(spark, source_dir))
 
 
 def approx_distinct_physicians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct physicians overall and per nature of payment."""
     return P.approx_distinct_physicians(payments(spark, source_dir))
 
 
 def approx_distinct_payers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct payers per specialty."""
     return P.approx_distinct_payers(payments(spark, source_dir))
 
 
 def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments whose amount changed after first publication, with first and final amounts."""
     return P.payment_corrections(P.parse_payment_messages(payment_messages(spark, source_dir)))
 
 
