@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from carepay.session import checkpoint_folder
-from carepay.sources import read_feed, read_feed_stream, spread
+from carepay.sources import read_feed, read_feed_stream, read_text_lines, spread
 from carepay.sources.feeds import parse_topic_list
-from tests.rows import charge_line
+from tests.rows import HEADER_LINE, charge_line
 from tests.test_streaming import write_slice
 
 
@@ -37,3 +39,15 @@ def test_spread_only_small_inputs(spark):
 def test_checkpoint_folder_comes_from_the_session(spark):
     folder = checkpoint_folder(spark)
     assert folder and folder == spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def test_text_lines_drop_the_header_of_every_file(spark, workdir):
+    folder = workdir + "/csv"
+    os.makedirs(folder)
+    for i in range(3):
+        with open(os.path.join(folder, "part{}.csv".format(i)), "w") as f:
+            f.write(HEADER_LINE + "\n" + charge_line(f1=str(10000 + i)) + "\n")
+    lines = read_text_lines(spark, folder, header=HEADER_LINE).collect()
+    assert len(lines) == 3
+    assert {r.file_name for r in lines} == {"part0.csv", "part1.csv", "part2.csv"}
+    assert all(r.value.startswith("39 - ") for r in lines)
