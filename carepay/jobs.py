@@ -109,11 +109,13 @@ def ingest_charges_stream(
     legacy: bool = False,
     after_batch=None,
     max_files: int | None = None,
+    query_name: str | None = None,
 ) -> str:
     """Streams the charge topics into the keyed table at ``table`` (created
     if missing) and returns its location. With the default trigger the
     stream processes everything available and stops; with an interval such
-    as ``"2 seconds"`` it keeps running until stopped."""
+    as ``"2 seconds"`` it keeps running under ``query_name`` (see
+    ``spark.streams``) until stopped."""
     table = table or tables.new_location(spark, "charges-legacy" if legacy else "charges")
     tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
     parser = C.parse_charge_messages_legacy if legacy else C.parse_charge_messages
@@ -125,6 +127,7 @@ def ingest_charges_stream(
         CHARGE_COLUMNS,
         trigger=trigger,
         after_batch=after_batch,
+        query_name=query_name,
     )
     if trigger in (None, "available_now"):
         query.awaitTermination()
@@ -367,8 +370,12 @@ def ingest_payments_stream(
     trigger: str | None = None,
     after_batch=None,
     max_files: int | None = None,
+    query_name: str | None = None,
 ) -> str:
-    """Streams the payments topic into the keyed payments table."""
+    """Streams the payments topic into the keyed payments table and returns
+    its location. With the default trigger the stream processes everything
+    available and stops; with an interval such as ``"2 seconds"`` it keeps
+    running under ``query_name`` (see ``spark.streams``) until stopped."""
     table = table or tables.new_location(spark, "payments-stream")
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     query = start_keyed_ingest(
@@ -379,6 +386,7 @@ def ingest_payments_stream(
         PAYMENT_COLUMNS,
         trigger=trigger,
         after_batch=after_batch,
+        query_name=query_name,
     )
     if trigger in (None, "available_now"):
         query.awaitTermination()

@@ -180,3 +180,16 @@ def test_preview_keeps_three_records_per_batch(spark, workdir):
     start_preview(stream, C.parse_charge_messages, workdir + "/preview", workdir + "/ck").awaitTermination()
     per_batch = {r.batch: r["count"] for r in spark.read.parquet(workdir + "/preview").groupBy("batch").count().collect()}
     assert per_batch == {0: 3, 1: 1}
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, sf0001, workdir):
+    table = workdir + "/payments"
+    jobs.ingest_payments_stream(spark, sf0001, table, trigger="1 second", query_name="payments_every_second")
+    query = [q for q in spark.streams.active if q.name == "payments_every_second"][0]
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = normalized([tuple(r) for r in jobs.read_payments_table(spark, table).collect()])
+    assert got == normalized([tuple(r) for r in jobs.payments(spark, sf0001).collect()])
