@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from carepay import tables
 from carepay.operators import clustered_copy, merge_keyed, to_documents, write_documents, latest_per_key
 from carepay.plans import charge_files as CF
+from carepay.plans import feed_quality as FQ
 from carepay.plans import charges as C
 from carepay.plans import payments as P
 from carepay.plans import report as R
@@ -660,3 +661,10 @@ def payment_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def payer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Manufacturer ids with several name spellings and names shared by ids."""
     return P.payer_name_variants(P.parse_payment_messages(payment_messages(spark, source_dir)))
+
+
+def late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charge and payment messages published earlier than a message at a
+    lower offset of the same topic partition, and by how much."""
+    both = charge_messages(spark, source_dir).unionByName(payment_messages(spark, source_dir))
+    return FQ.late_messages(both)
