@@ -39,24 +39,31 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Numbers every row 1..n in ``order`` without moving all rows to one task.
 
-    The rows are range-partitioned and sorted, the sorted result is
-    checkpointed so its partitioning is fixed, each partition is counted,
-    and a row's rank is the number of rows in earlier partitions plus its
-    place inside its own partition. Only one count per partition is
-    broadcast, a size bounded by the partition count.
+    The rows are range-partitioned and sorted; in the same pass each row
+    records its partition and its place inside the partition (the lower bits
+    of ``monotonically_increasing_id``, read right after the sort), and the
+    result is checkpointed so those positions are fixed. A row's rank is the
+    number of rows in earlier partitions plus its place: only one count per
+    partition is broadcast, a size bounded by the partition count, and no
+    further shuffle or sort is needed.
     """
     checkpoint_folder(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"),
     )
-    within = Window.partitionBy("_part").orderBy(*order)
+    place = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
     ranked = ordered.join(F.broadcast(starts), "_part").withColumn(
-        rank_col, (F.col("_start") + F.row_number().over(within)).cast("int")
+        rank_col, (F.col("_start") + place + F.lit(1)).cast("int")
     )
-    return ranked.drop("_part", "_start")
+    return ranked.drop("_part", "_pos", "_start")
 
 
 def desc(c: str) -> Column:
