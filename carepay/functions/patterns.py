@@ -20,7 +20,7 @@ def key_prefix(key, prefix: str) -> Column:
 def month_wildcard(key, month: str = "02") -> Column:
     """The LIKE pattern ``%_<month>/%``: any one character, the month and a
     slash. Besides dates in that month it matches day ``<month>`` of any
-    month, as the original lookups did."""
+    month, as the legacy lookups did."""
     escaped = month.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
     return _col(key).like("%_" + escaped + "/%")
 

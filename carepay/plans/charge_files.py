@@ -2,7 +2,7 @@
 
 Each file starts with a header line; some files begin with a byte-order
 mark, end lines in a carriage return or end with an empty line. The batch
-load keeps the original batch shape: the DRG text unsplit, the referral
+load keeps the legacy batch shape: the DRG text unsplit, the referral
 region named ``hospital_description`` and the key
 ``{provider_id}_{hospital_description}_{drg_definition}``. A later file
 (by name) wins over an earlier one, then a later line of the same file.

@@ -8,7 +8,7 @@ accepted message with the greatest (published_at, topic, partition, offset).
 
 Two parsers are offered. ``parse_charge_messages`` is the clean parser:
 standard CSV quoting, strict field count, every field unquoted.
-``parse_charge_messages_legacy`` reproduces the values of the original
+``parse_charge_messages_legacy`` reproduces the values of the legacy
 line parser byte for byte, quirks included, for comparison with tables it
 wrote.
 """
@@ -98,7 +98,7 @@ def _parsed(name: str) -> F.Column:
 
 
 def parse_charge_messages_legacy(messages: DataFrame) -> DataFrame:
-    """The original parser's values, quirks included.
+    """The legacy parser's values, quirks included.
 
     Fields are cut at every comma followed by an even number of quotes up
     to the end of the line, trailing empty fields dropped; fewer than 12

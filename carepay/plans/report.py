@@ -1,7 +1,7 @@
 """The hospital-by-diagnosis report and its building blocks.
 
 The report sums the four measures per (state, hospital id, hospital name,
-DRG description); averages are summed unweighted, as the original report
+DRG description); averages are summed unweighted, as the legacy report
 did. Rows are ordered by state, then hospitals by their table-wide
 covered-charge total descending, then DRGs by their table-wide total
 descending. The table-wide totals are the report's sort keys

@@ -1,4 +1,4 @@
-"""The linear legacy splitter against the original splitting rule."""
+"""The linear legacy splitter against the legacy splitting rule."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 from carepay.functions import legacy_split
 
 
-def split_like_original(s: str) -> list[str]:
+def split_like_legacy(s: str) -> list[str]:
     """Cut at each comma followed by an even number of quotes; drop
     trailing empty fields."""
     parts, cur = [], []
@@ -32,7 +32,7 @@ def test_random_lines(spark):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     got = [r.f for r in df.select(legacy_split("value").alias("f")).collect()]
     for line, fields in zip(lines, got):
-        want = split_like_original(line)
+        want = split_like_legacy(line)
         if want in ([], [""]):
             assert fields in ([], [""]), line
         else:
