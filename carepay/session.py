@@ -14,11 +14,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
     one, under the session's warehouse directory, which a cluster keeps on
     shared storage.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+        return configured.rstrip("/")
     folder = sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_checkpoints"

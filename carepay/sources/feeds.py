@@ -42,10 +42,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     when the scan has fewer partitions than the cluster's default
     parallelism, rows are dealt round-robin to that many partitions. A large
     input already has at least that many splits and is left alone, so no
-    shuffle is added at scale.
+    shuffle is added at scale. Sessions that expose no partition count
+    (Spark Connect) leave the input as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
