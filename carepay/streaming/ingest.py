@@ -24,9 +24,15 @@ AfterBatch = Callable[[DataFrame, int], None]
 
 
 def stream_run_id(batch: DataFrame) -> str:
-    """Id of the streaming query running the current micro-batch."""
-    qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return "stream-" + (qid or "unknown")
+    """Id of the streaming query running the current micro-batch; it stays
+    the same across restarts from one checkpoint and changes with a fresh
+    checkpoint. Sessions that do not expose it share one run name, so a
+    replay then rewrites the same batch partitions, which is also safe."""
+    try:
+        qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    except Exception:
+        qid = None
+    return "stream-" + (qid or "unnamed")
 
 
 def trigger_options(trigger: str | None) -> dict:
