@@ -81,8 +81,9 @@ def payment_messages(spark: SparkSession, source_dir: str, topics=None) -> DataF
 
 
 def charges(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
-    """The keyed charges table derived from the charge feed."""
-    return C.current_charges(C.parse_charge_messages(charge_messages(spark, source_dir, topics)))
+    """The keyed charges table derived from the charge feed's topics (both
+    charge topics unless others are named)."""
+    return C.current_charges(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
 
 
 def payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,9 +151,9 @@ def charge_stream_ingest_exact(spark: SparkSession, source_dir: str, table: str
     return read_charges_table(spark, ingest_charges_stream(spark, source_dir, table, legacy=True))
 
 
-def charge_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_rejects(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
     """Quarantined charge messages with the reason of each."""
-    return C.rejects(C.parse_charge_messages(charge_messages(spark, source_dir)))
+    return C.rejects(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
 
 
 def charge_incremental_upsert(
@@ -162,7 +163,7 @@ def charge_incremental_upsert(
     merges the later messages into it and writes the result to a new
     location (never over its input)."""
     out = out or tables.new_location(spark, "charges-merged")
-    msgs = charge_messages(spark, source_dir)
+    msgs = charge_messages(spark, source_dir, CHARGE_TOPICS)
     before = C.parse_charge_messages(msgs.where(F.col("published_at") < F.lit(cutoff).cast("timestamp")))
     later = C.parse_charge_messages(msgs.where(F.col("published_at") >= F.lit(cutoff).cast("timestamp")))
     existing_path = out + "/existing"
@@ -233,9 +234,9 @@ def drg_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.drg_price_spread(charges(spark, source_dir))
 
 
-def charge_key_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_key_versions(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
     """Per charge key: accepted messages, distinct versions, first and last publication."""
-    return C.charge_key_versions(C.parse_charge_messages(charge_messages(spark, source_dir)))
+    return C.charge_key_versions(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
 
 
 def charge_table_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -650,7 +651,7 @@ def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def charge_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined charge messages counted per topic and reason."""
-    return P.reject_summary(C.parse_charge_messages(charge_messages(spark, source_dir)))
+    return P.reject_summary(C.parse_charge_messages(charge_messages(spark, source_dir, CHARGE_TOPICS)))
 
 
 def payment_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
