@@ -1,5 +1,5 @@
 SELECT topic, "partition", "offset", published_at, latest_before,
-       (epoch_us(latest_before) - epoch_us(published_at)) / 1000000.0 AS lateness_seconds
+       CAST((epoch_us(latest_before) - epoch_us(published_at)) / 1000000.0 AS DOUBLE) AS lateness_seconds
 FROM (
   SELECT topic, "partition", "offset", published_at,
          max(published_at) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
