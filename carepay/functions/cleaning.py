@@ -64,6 +64,7 @@ def exact_sum(c) -> Column:
     Double addition is not associative, so a plain sum can differ in its
     last bits between runs with different partitioning. Values are summed
     as decimals (exact for money with up to six decimals) and the total is
-    returned as a double.
+    returned as a double. A value beyond the decimal range (about 10^32)
+    is left out of the sum rather than failing the job.
     """
     return decimal_sum(c).cast("double")

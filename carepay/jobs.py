@@ -322,7 +322,9 @@ def feed_message_counts_batch(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_preview(spark: SparkSession, source_dir: str, out: str | None = None, rows: int = 3) -> DataFrame:
     """Three parsed charge records from every micro-batch of the charge stream."""
     out = out or tables.new_location(spark, "preview")
-    start_preview(_stream(spark, source_dir, "charge_feed"), C.parse_charge_messages, out + "/rows", _checkpoint(out), rows).awaitTermination()
+    start_preview(
+        _stream(spark, source_dir, "charge_feed"), C.parse_charge_messages, out + "/rows", _checkpoint(out), rows, show=True
+    ).awaitTermination()
     return spark.read.parquet(out + "/rows")
 
 
