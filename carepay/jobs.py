@@ -633,6 +633,11 @@ def monthly_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.monthly_payment_totals(payments(spark, source_dir))
 
 
+def payer_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and total per payer and month of the payment date."""
+    return P.payer_monthly_trend(payments(spark, source_dir))
+
+
 def approx_distinct_physicians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct physicians overall and per nature of payment."""
     return P.approx_distinct_physicians(payments(spark, source_dir))

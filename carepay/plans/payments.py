@@ -296,6 +296,16 @@ def monthly_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def payer_monthly_trend(payments: DataFrame) -> DataFrame:
+    """Count and total per payer and calendar month of the payment date
+    (null month for dates not written MM/dd/yyyy)."""
+    return (
+        payments.withColumn("month", payment_month(F.col("date_payment")))
+        .groupBy("payer", "month")
+        .agg(F.count(F.lit(1)).alias("cnt"), exact_sum("amount").alias("total"))
+    )
+
+
 def approx_distinct_physicians(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct physicians overall (scope ``all``) and per nature.
 
