@@ -234,6 +234,11 @@ def drg_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.drg_price_spread(charges(spark, source_dir))
 
 
+def charge_release_changes(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
+    """How each charge key's measures moved between successive accepted messages."""
+    return C.charge_release_changes(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
+
+
 def charge_key_versions(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
     """Per charge key: accepted messages, distinct versions, first and last publication."""
     return C.charge_key_versions(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))

@@ -30,6 +30,7 @@ from carepay.functions import (
 )
 from carepay.functions.csv_fields import once_per_row, with_legacy_split, with_split_record
 from carepay.operators import latest_per_key, top_k
+from carepay.operators.sequence import changed, with_previous
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import CHARGE_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_MEASURES, CHARGE_TEXT_COLUMNS
 
@@ -225,6 +226,29 @@ def drg_price_spread(charges: DataFrame, accuracy: int = 10000) -> DataFrame:
     return spread.withColumn("spread_ratio", ratio)
 
 
+def charge_release_changes(parsed: DataFrame) -> DataFrame:
+    """Per charge key, each accepted message whose measures differ from the
+    key's previous accepted message (in publication order): when, the
+    previous publication time, and how each measure moved (new minus old).
+
+    The previous message comes from ``with_previous``, so a key sent
+    millions of times is still spread over many tasks.
+    """
+    ok = parsed.where(F.col("reason").isNull()).select(
+        "_id", "_version", F.col("published_at"), *CHARGE_MEASURES
+    )
+    paired = with_previous(ok, "_id", ["_version"], ["published_at", *CHARGE_MEASURES])
+    moved = F.lit(False)
+    for m in CHARGE_MEASURES:
+        moved = moved | changed(F.col(m), F.col("prev_" + m))
+    return paired.where(F.col("prev_published_at").isNotNull() & moved).select(
+        "_id",
+        "published_at",
+        F.col("prev_published_at").alias("previous_published_at"),
+        *[(F.col(m) - F.col("prev_" + m)).alias(m + "_change") for m in CHARGE_MEASURES],
+    )
+
+
 def charge_key_versions(parsed: DataFrame) -> DataFrame:
     """Per key: accepted messages, distinct parsed versions, first and last
     publication time.
