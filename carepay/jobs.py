@@ -136,6 +136,15 @@ def ingest_charges_stream(
     return table
 
 
+def compact_charges_table(spark: SparkSession, table: str, out: str | None = None) -> str:
+    """Folds a keyed charges table (all its batch partitions) into one
+    partition sorted by key at a new location and returns that location.
+    Run it periodically behind a stream; readers then scan the compact copy."""
+    out = out or tables.new_location(spark, "charges-compacted")
+    tables.compact(spark, table, out, CHARGES_SCHEMA, CHARGE_VERSION)
+    return out
+
+
 def read_charges_table(spark: SparkSession, table: str) -> DataFrame:
     """Current rows of a stored keyed charges table."""
     return tables.read_current(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
@@ -349,6 +358,14 @@ def live_provider_report(spark: SparkSession, source_dir: str, table: str | None
 # Payments: ingest --------------------------------------------------------------
 
 
+def compact_payments_table(spark: SparkSession, table: str, out: str | None = None) -> str:
+    """Folds a keyed payments table into one partition sorted by key at a new
+    location and returns that location."""
+    out = out or tables.new_location(spark, "payments-compacted")
+    tables.compact(spark, table, out, PAYMENTS_SCHEMA, PAYMENT_VERSION)
+    return out
+
+
 def read_payments_table(spark: SparkSession, table: str) -> DataFrame:
     """Current rows of a stored keyed payments table."""
     return tables.read_current(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)

@@ -115,3 +115,13 @@ def test_payment_load_rerun_and_payer_copy(spark, sf0001, workdir):
     via_copy = jobs.find_payer(spark, sf0001, payer, clustered=copy)
     direct = jobs.find_payer(spark, sf0001, payer)
     assert normalized([tuple(r) for r in via_copy.collect()]) == normalized([tuple(r) for r in direct.collect()])
+
+
+def test_compaction_jobs_keep_rows(spark, sf0001, workdir):
+    charges_table = jobs.ingest_charges_stream(spark, sf0001, workdir + "/charges")
+    compacted = jobs.compact_charges_table(spark, charges_table, workdir + "/charges-compact")
+    assert _rows(jobs.read_charges_table(spark, compacted)) == _rows(jobs.read_charges_table(spark, charges_table))
+    payments_table = jobs.ingest_payments(spark, sf0001, workdir + "/payments")
+    compact_payments = jobs.compact_payments_table(spark, payments_table)
+    want = normalized([tuple(r) for r in jobs.read_payments_table(spark, payments_table).collect()])
+    assert normalized([tuple(r) for r in jobs.read_payments_table(spark, compact_payments).collect()]) == want
