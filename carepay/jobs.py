@@ -145,8 +145,11 @@ def compact_charges_table(spark: SparkSession, table: str, out: str | None = Non
     return out
 
 
-def read_charges_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of a stored keyed charges table."""
+def read_charges_table(spark: SparkSession, table: str, compacted: bool = False) -> DataFrame:
+    """Current rows of a stored keyed charges table; ``compacted`` reads a
+    table written by ``compact_charges_table`` without resolving keys."""
+    if compacted:
+        return tables.read_compacted(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
     return tables.read_current(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
 
 
@@ -366,8 +369,11 @@ def compact_payments_table(spark: SparkSession, table: str, out: str | None = No
     return out
 
 
-def read_payments_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of a stored keyed payments table."""
+def read_payments_table(spark: SparkSession, table: str, compacted: bool = False) -> DataFrame:
+    """Current rows of a stored keyed payments table; ``compacted`` reads a
+    table written by ``compact_payments_table`` without resolving keys."""
+    if compacted:
+        return tables.read_compacted(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     return tables.read_current(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
 
 

@@ -30,6 +30,7 @@ from carepay.session import checkpoint_folder
 from carepay.schemas import REJECT_SCHEMA
 
 ROWS = "rows"
+COMPACTED = "compacted"
 REJECTS = "rejects"
 PARTITIONS = ["run", "batch"]
 
@@ -108,6 +109,14 @@ def read_current(
     return latest.select(*cols)
 
 
+def read_compacted(spark: SparkSession, path: str, row_schema: T.StructType, version_type: T.DataType) -> DataFrame:
+    """The rows of a table written by ``compact``: already one per key, so
+    they are read as they are, with no per-key resolution and no shuffle;
+    the partition filter reads only the compacted partition."""
+    rows = read_versions(spark, path, row_schema, version_type).where(F.col("run") == COMPACTED)
+    return rows.select(*[f.name for f in row_schema.fields])
+
+
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined messages of a keyed table."""
     schema = T.StructType(
@@ -130,9 +139,9 @@ def compact(
     skip most files and row groups."""
     current = read_current(spark, path, row_schema, version_type, key, keep_version=True)
     clustered = current.repartitionByRange(key).sortWithinPartitions(key)
-    _write_partition(clustered, out + "/" + ROWS, "compacted", 0)
+    _write_partition(clustered, out + "/" + ROWS, COMPACTED, 0)
     rejects = read_rejects(spark, path)
-    _write_partition(rejects, out + "/" + REJECTS, "compacted", 0)
+    _write_partition(rejects, out + "/" + REJECTS, COMPACTED, 0)
 
 
 def load_batch(

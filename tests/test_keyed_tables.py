@@ -125,3 +125,7 @@ def test_compaction_jobs_keep_rows(spark, sf0001, workdir):
     compact_payments = jobs.compact_payments_table(spark, payments_table)
     want = normalized([tuple(r) for r in jobs.read_payments_table(spark, payments_table).collect()])
     assert normalized([tuple(r) for r in jobs.read_payments_table(spark, compact_payments).collect()]) == want
+    fast = jobs.read_payments_table(spark, compact_payments, compacted=True)
+    assert normalized([tuple(r) for r in fast.collect()]) == want
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
