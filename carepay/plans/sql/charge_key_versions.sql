@@ -1,3 +1,4 @@
+-- Per charge key: accepted messages, distinct versions, first and last publication.
 SELECT _id, count(*) AS messages,
        count(DISTINCT (drg_code, drg_definition, provider_id, provider_name, provider_address, provider_city,
                        provider_state, provider_zip, provider_region, total_discharges, avg_covered_charges,

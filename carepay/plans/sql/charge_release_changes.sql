@@ -1,3 +1,4 @@
+-- How each charge key's measures moved between successive accepted messages.
 SELECT _id, published_at, prev_published_at AS previous_published_at,
        total_discharges - prev_total_discharges AS total_discharges_change,
        avg_covered_charges - prev_avg_covered_charges AS avg_covered_charges_change,

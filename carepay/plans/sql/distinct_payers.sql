@@ -1 +1,2 @@
+-- The distinct payer names.
 SELECT DISTINCT payer FROM payments

@@ -1,3 +1,4 @@
+-- Charge and payment messages published earlier than a message at a lower offset of the same topic partition, and by how much.
 SELECT topic, "partition", "offset", published_at, latest_before,
        CAST((epoch_us(latest_before) - epoch_us(published_at)) / 1000000.0 AS DOUBLE) AS lateness_seconds
 FROM (

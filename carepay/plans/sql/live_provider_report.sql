@@ -1,3 +1,4 @@
+-- The hospital-by-diagnosis report that the live refresh ends with.
 WITH cells AS (
   SELECT provider_state, provider_id, provider_name, drg_definition,
          CAST(sum(CAST(avg_covered_charges AS DECIMAL(38,6))) AS DOUBLE) AS sum_avg_covered_charges,

@@ -1,3 +1,4 @@
+-- Manufacturer ids with several name spellings and names shared by ids.
 SELECT payer_id, payer, messages,
        count(*) OVER (PARTITION BY payer_id) AS names_for_id,
        count(*) OVER (PARTITION BY payer) AS ids_for_name

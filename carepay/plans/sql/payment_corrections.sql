@@ -1,3 +1,4 @@
+-- Payments whose amount changed after first publication, with first and final amounts.
 SELECT _id,
        arg_min(amount, (published_at, "partition", "offset", topic)) AS first_amount,
        arg_max(amount, (published_at, "partition", "offset", topic)) AS final_amount,

@@ -1,3 +1,4 @@
+-- One cell of the report, selected by exact state, hospital id, name and DRG text.
 SELECT provider_state, provider_id, provider_name, drg_definition,
        CAST(sum(CAST(avg_covered_charges AS DECIMAL(38,6))) AS DOUBLE) AS sum_avg_covered_charges,
        CAST(sum(CAST(avg_medicare_payments AS DECIMAL(38,6))) AS DOUBLE) AS sum_avg_medicare_payments,

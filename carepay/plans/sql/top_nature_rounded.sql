@@ -1,3 +1,4 @@
+-- The k natures with the largest total of amounts rounded half-even to whole dollars.
 SELECT nature_of_payment, total, CAST(row_number() OVER (ORDER BY total DESC, nature_of_payment ASC NULLS LAST) AS INTEGER) AS rank
 FROM (SELECT nature_of_payment, CAST(sum(CAST(round_even(amount, 0) AS DECIMAL(38,6))) AS DOUBLE) AS total FROM payments  GROUP BY nature_of_payment)
 QUALIFY rank <= 5
