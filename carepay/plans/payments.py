@@ -368,12 +368,19 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
 
 def payment_corrections(parsed: DataFrame) -> DataFrame:
     """Keys whose accepted messages carry more than one distinct amount,
-    with the first and final amount and the number of messages."""
+    with the first and final amount and the number of messages.
+
+    Amounts are never null (unreadable ones are 0.0), so "more than one
+    distinct amount" is the smallest differing from the largest: a plain
+    aggregate with map-side partial results, with no distinct-count rewrite
+    that would double the rows.
+    """
     ok = parsed.where(F.col("reason").isNull())
     per_key = ok.groupBy("_id").agg(
         F.min_by("amount", "_version").alias("first_amount"),
         F.max_by("amount", "_version").alias("final_amount"),
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("amount").alias("_amounts"),
+        F.min("amount").alias("_low"),
+        F.max("amount").alias("_high"),
     )
-    return per_key.where(F.col("_amounts") > 1).drop("_amounts")
+    return per_key.where(F.col("_low") != F.col("_high")).drop("_low", "_high")
