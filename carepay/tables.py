@@ -13,8 +13,8 @@ all partitions; since that choice depends only on the rows, a replay or a
 late message in any batch cannot make an older version win.
 
 ``compact`` folds all partitions into a single new table (written to a
-new location, never over its input) that readers can scan without the
-per-key resolution; ``read_current`` works on both.
+new location, never over its input); ``read_compacted`` scans it without
+the per-key resolution, and ``read_current`` works on both.
 """
 
 from __future__ import annotations
