@@ -32,3 +32,15 @@ def test_previous_row_across_partitions(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert got == brute_force(rows)
+
+
+def test_empty_inputs(spark):
+    from carepay.operators import top_k_per_group
+    from carepay.operators.ranking import asc, desc
+    from carepay.plans.feed_quality import late_messages
+    from carepay.schemas import FEED_SCHEMA
+
+    empty = spark.createDataFrame([], "key string, t long, v long")
+    assert with_previous(empty, "key", ["t"], ["v"]).count() == 0
+    assert late_messages(spark.createDataFrame([], FEED_SCHEMA)).count() == 0
+    assert top_k_per_group(empty, ["key"], [desc("v"), asc("t")], 3).count() == 0
