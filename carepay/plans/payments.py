@@ -55,7 +55,8 @@ def _empty(c: F.Column) -> F.Column:
 
 def parse_payment_messages(messages: DataFrame) -> DataFrame:
     """Parses every message; keeps the message columns, adds ``reason``
-    (null when accepted), the seven payment columns and ``_version``.
+    (null when accepted), the seven payment columns, the paying
+    manufacturer's id (``payer_id``, field 26) and ``_version``.
 
     Rejection rules, first failing one wins: ``quotes``, ``field_count``
     (not exactly 49 fields, blank lines included), ``header`` (field 0 is
