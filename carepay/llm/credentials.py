@@ -93,7 +93,7 @@ def discoveries(found: list[tuple[int, float]], rate: float) -> list[bool]:
     return [p <= limit for p in weighted] if limit or 0.0 in weighted else [False] * len(weighted)
 
 
-def find_spans(text: str, rate: float = 1e-4) -> list[tuple[int, str, int]]:
+def find_spans(text: str, rate: float = 1e-6) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret, by start and then kind in the order of ``KINDS``."""
     spans = []
     low = text.lower()
@@ -113,7 +113,7 @@ def find_spans(text: str, rate: float = 1e-4) -> list[tuple[int, str, int]]:
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: float = 1e-4) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rate: float = 1e-6) -> DataFrame:
     """One row per document with ``spans``: an array of (kind, start, end) in code points, end exclusive.
 
     Spans of one known format never overlap each other; random strings are only

@@ -7,10 +7,13 @@ tables and whole texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepay.llm import decontaminate, language, quality, secrets, sharding
+from carepay.llm import credentials, decontaminate, jaccard, language, lines, mixing, packing, quality, sharding, warc
+from carepay.session import checkpoint_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +22,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by known format, and all spans, random strings included."""
-    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    found = credentials.find_secrets(_table(spark, folder, "documents"))
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
@@ -80,3 +83,38 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars"
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its class of near copies and the number of documents linked to it."""
+    return jaccard.similar_documents(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the lines that another document, or an earlier line, has too."""
+    return lines.repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "removed")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order in which small sources are repeated up to twice against large ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).select("doc_id", "source", "epoch", "block", "place")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, read back, and indexed by address and time.
+
+    Pages carry no capture time: ids stand in for it, one second apart.
+    """
+    pages = _table(spark, folder, "pages").select(
+        "page_id", "url", F.timestamp_seconds(F.coalesce("page_id", F.lit(0))).alias("captured_at"), F.coalesce("html", F.lit("")).alias("payload")
+    )
+    archives = f"{checkpoint_folder(spark)}/archives-{uuid.uuid4()}"
+    mark = warc.write_archives(warc.capture_roles(pages), archives)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.merge_index(warc.read_archives(spark, archives, mark), columns).select(*columns, "url_key", "captured_at")
