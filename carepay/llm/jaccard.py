@@ -216,12 +216,15 @@ def similar_documents(
 
 
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents without near copies: of each class the one with the least id stays, once."""
+    """The documents without near copies: of each class the one with the least id stays, once.
+
+    Rows with equal id and text are one document; those without a word are no copies of others.
+    """
     found = similar_documents(docs, doc_id, text, **options)
     keyed = docs.withColumn("_key", F.xxhash64(doc_id, text))
     # Rows to drop: all that don't stand for their class, and all repeats of those that do.
-    per_key = found.where("class_id is not null or n_links > 0").groupBy("row_key").agg(F.first("first").alias("first"), F.count("*").alias("n"))
-    out = keyed.join(per_key.where("not first or n > 1"), F.col("_key") == F.col("row_key"), "left").where("first is null or first")
+    per_key = found.groupBy(F.col("row_key").alias("_key")).agg(F.first("first").alias("_first"), F.count("*").alias("_n"))
+    out = keyed.join(per_key.where("not _first or _n > 1"), "_key", "left").where("_first is null or _first")
     again = Window.partitionBy("_key").orderBy(F.lit(0))
-    repeated = out.where("n > 1").withColumn("_row", F.row_number().over(again)).where("_row = 1").drop("_row")
-    return out.where("n is null").unionByName(repeated).select(*docs.columns)
+    repeated = out.where("_n > 1").withColumn("_row", F.row_number().over(again)).where("_row = 1").drop("_row")
+    return out.where("_n is null").unionByName(repeated).select(*docs.columns)

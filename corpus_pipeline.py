@@ -8,6 +8,7 @@ the columns of ``documents``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +16,45 @@ from carepay.llm import decontaminate, jaccard, language, mixing, packing
 from carepay.session import checkpoint_folder
 
 
+def _on_rows(docs: DataFrame, operator: Callable[[DataFrame, dict[str, str]], DataFrame]) -> DataFrame:
+    """Applies an operator with the columns numbered, so that none can clash with one that it adds."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return operator(docs.toDF(*names.values()), names).select(*names.values()).toDF(*names)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is known; those without a letter, or between two languages, go.
 
     The predicted language replaces the given one.
     """
     model = language.train(docs)
-    found = language.identify(docs, model, keep=tuple(docs.columns))
-    known = found.where((found["lang_pred"] != language.UNKNOWN) & ~found["ambiguous"])
-    return known.withColumn("lang", known["lang_pred"]).select(*docs.columns) if "lang" in docs.columns else known.select(*docs.columns)
+
+    def known(rows: DataFrame, c: dict[str, str]) -> DataFrame:
+        found = language.identify(rows, model, c["text"], keep=tuple(rows.columns))
+        return found.where(~found["ambiguous"] & (found["lang_pred"] != language.UNKNOWN)).withColumn(c["lang"], found["lang_pred"])
+
+    return _on_rows(docs, known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return jaccard.keep_first(docs)
+    return _on_rows(docs, lambda rows, c: jaccard.keep_first(rows, c["doc_id"], c["text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where("size(hits) = 0").select(*docs.columns)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _on_rows(docs, lambda rows, c: decontaminate.find_passages(rows, benchmark, c["text"]).where("size(hits) = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, those of small sources up to twice, in blocks that mix the sources."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select(*docs.columns)
+
+    def mixed(rows: DataFrame, c: dict[str, str]) -> DataFrame:
+        order = ["block", "place"]
+        return mixing.mix_sources(rows, c["source"], c["text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    return _on_rows(docs, mixed)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
