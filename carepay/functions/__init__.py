@@ -12,7 +12,9 @@ from carepay.functions.cleaning import (
     parse_legacy_double,
     parse_money,
     exact_sum,
-    decimal_sum,
+    add_partial_sums,
+    partial_sum,
+    total,
 )
 from carepay.functions.csv_fields import (
     csv_fields,
@@ -30,7 +32,9 @@ from carepay.functions.patterns import (
 
 __all__ = [
     "csv_fields",
-    "decimal_sum",
+    "add_partial_sums",
+    "partial_sum",
+    "total",
     "exact_sum",
     "field",
     "is_well_quoted",

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020, which the legacy parser's trim removed.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A plain decimal number: optional sign, digits, optional fraction.
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
@@ -52,10 +52,32 @@ def parse_legacy_double(c, default: float = 0.0) -> Column:
     return F.when(t.rlike(_FLOAT_LITERAL), number.cast("double")).otherwise(F.lit(default))
 
 
-def decimal_sum(c) -> Column:
-    """Exact sum of a money column as ``decimal(38,6)``; sums of these sums
-    stay exact, so totals can be rolled up in several steps."""
-    return F.sum(_col(c).try_cast("decimal(38,6)"))
+# What a money value holds exactly: under 10^15, with six decimals. The sum's 38 digits leave room for 10^17 of them.
+_EXACT = "decimal(21,6)"
+
+
+def partial_sum(c) -> Column:
+    """Sum of a money column in two parts, which ``add_partial_sums`` rolls up and ``total`` reads.
+
+    ``exact`` sums every value as a decimal; ``rest`` sums as doubles what a
+    value has beyond that: magnitudes of 10^15 and more, and a seventh decimal.
+    """
+    value = _col(c)
+    held = F.coalesce(value.try_cast(_EXACT), F.when(value.isNotNull(), F.lit(0).cast(_EXACT)))
+    rest = value.cast("double") - held.cast("double")
+    return F.struct(F.sum(held.cast("decimal(28,6)")).alias("exact"), F.sum(rest).alias("rest"))
+
+
+def add_partial_sums(c) -> Column:
+    """The sum of partial sums, itself a partial sum."""
+    c = _col(c)
+    return F.struct(F.sum(c["exact"]).alias("exact"), F.sum(c["rest"]).alias("rest"))
+
+
+def total(c) -> Column:
+    """A partial sum as a double; null where nothing was summed."""
+    c = _col(c)
+    return c["exact"].cast("double") + c["rest"]
 
 
 def exact_sum(c) -> Column:
@@ -63,8 +85,7 @@ def exact_sum(c) -> Column:
 
     Double addition is not associative, so a plain sum can differ in its
     last bits between runs with different partitioning. Values are summed
-    as decimals (exact for money with up to six decimals) and the total is
-    returned as a double. A value beyond the decimal range (about 10^32)
-    is left out of the sum rather than failing the job.
+    as decimals and the total is returned as a double; only what a decimal
+    of six places cannot hold is added up as doubles.
     """
-    return decimal_sum(c).cast("double")
+    return total(partial_sum(c))

@@ -9,7 +9,8 @@ the raw tables as ``<name>.parquet``:
 
 Query jobs derive the keyed table from the feed inside the same plan
 (parse, quarantine, latest row per key), so Catalyst prunes and pushes
-down through the whole job. Jobs that store tables, run streams or write
+down through the whole job. With ``table``, the location of a stored keyed
+table, they read that instead, and ``source_dir`` may be None. Jobs that store tables, run streams or write
 files take an output location; without one they use a fresh folder under
 the session's checkpoint folder. Every job returns a DataFrame and
 collects nothing.
@@ -17,7 +18,7 @@ collects nothing.
 
 from __future__ import annotations
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,7 @@ from carepay.schemas import (
     PAYMENTS_SCHEMA,
 )
 from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, table_path, write_kafka
-from carepay.streaming import message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
-
-LOG = logging.getLogger("carepay")
+from carepay.streaming import message_counts, latest_refresh, report_refresher, write_refresh, start_keyed_ingest, start_message_counts, start_preview
 
 CHARGE_TOPICS = ["inpatient.charges.east", "inpatient.charges.west"]
 PAYMENT_TOPICS = ["openpay.general"]
@@ -80,19 +79,28 @@ def payment_messages(spark: SparkSession, source_dir: str, topics=None) -> DataF
     return read_feed(spark, table_path(source_dir, "payment_feed"), topics)
 
 
-def charges(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
-    """The keyed charges table derived from the charge feed's topics (both
-    charge topics unless others are named)."""
+def charges(spark: SparkSession, source_dir: str, topics=None, table: str | None = None) -> DataFrame:
+    """The keyed charges: those stored at ``table``, or else derived from the
+    charge feed's topics (both charge topics unless others are named)."""
+    if table:
+        return read_charges_table(spark, table, compacted=True)
     return C.current_charges(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
 
 
-def payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keyed payments table derived from the payment feed."""
+def payments(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """The keyed payments: those stored at ``table``, or else derived from the payment feed."""
+    if table:
+        return read_payments_table(spark, table, compacted=True)
     return P.current_payments(P.parse_payment_messages(payment_messages(spark, source_dir)))
 
 
+#: Landed files in a micro-batch at most, so that a large backlog is taken in several.
+MAX_FILES = 200
+
+
 def _stream(spark: SparkSession, source_dir: str, name: str, topics=None, max_files=None) -> DataFrame:
-    return read_feed_stream(spark, source_dir, name + ".parquet", topics, max_files)
+    # As a pattern the path finds a table stored as one file too; a plain one must be a folder.
+    return read_feed_stream(spark, table_path(source_dir, name)[:-1] + "[t]", topics, max_files or MAX_FILES)
 
 
 def _checkpoint(location: str) -> str:
@@ -112,8 +120,10 @@ def ingest_charges_stream(
     after_batch=None,
     max_files: int | None = None,
     query_name: str | None = None,
+    messages: DataFrame | None = None,
 ) -> str:
-    """Streams the charge topics into the keyed table at ``table`` (created
+    """Streams the charge topics, or any stream ``messages`` with the columns
+    of the feed (one from ``sources.read_kafka_stream``, say), into the keyed table at ``table`` (created
     if missing) and returns its location. With the default trigger the
     stream processes everything available and stops; with an interval such
     as ``"2 seconds"`` it keeps running under ``query_name`` (see
@@ -122,7 +132,7 @@ def ingest_charges_stream(
     tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
     parser = C.parse_charge_messages_legacy if legacy else C.parse_charge_messages
     query = start_keyed_ingest(
-        _stream(spark, source_dir, "charge_feed", topics or CHARGE_TOPICS, max_files),
+        messages if messages is not None else _stream(spark, source_dir, "charge_feed", topics or CHARGE_TOPICS, max_files),
         parser,
         table,
         _checkpoint(table),
@@ -136,6 +146,16 @@ def ingest_charges_stream(
     return table
 
 
+def ingest_charges(spark: SparkSession, source_dir: str, table: str | None = None, topics=None) -> str:
+    """Batch load of the charge feed into the keyed charges table; returns its
+    location. The same input again changes nothing, another one is merged in."""
+    table = table or tables.new_location(spark, "charges")
+    tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
+    parsed = C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS))
+    tables.load_batch(parsed, table, "_id", CHARGE_COLUMNS, tables.input_run(source_dir))
+    return table
+
+
 def compact_charges_table(spark: SparkSession, table: str, out: str | None = None) -> str:
     """Folds a keyed charges table (all its batch partitions) into one
     partition sorted by key at a new location and returns that location.
@@ -164,8 +184,9 @@ def charge_stream_ingest_exact(spark: SparkSession, source_dir: str, table: str
 
 
 def charge_rejects(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
-    """Quarantined charge messages with the reason of each."""
-    return C.rejects(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
+    """Loads the keyed charges table and reads the quarantine stored beside it:
+    every rejected message with its reason."""
+    return tables.read_rejects(spark, ingest_charges(spark, source_dir, topics=topics))
 
 
 def charge_incremental_upsert(
@@ -189,24 +210,29 @@ def charge_incremental_upsert(
 # Charges: queries --------------------------------------------------------------
 
 
-def charges_over_threshold(spark: SparkSession, source_dir: str, threshold: float = 2000.0) -> DataFrame:
+def charges_over_threshold(spark: SparkSession, source_dir: str, threshold: float = 2000.0, table: str | None = None) -> DataFrame:
     """Charge rows whose average total payment is strictly above the threshold."""
-    return C.charges_over_threshold(charges(spark, source_dir), threshold)
+    return C.charges_over_threshold(charges(spark, source_dir, table=table), threshold)
 
 
-def provider_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def provider_payments(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Key, hospital name and average total payment of every charge row."""
-    return C.provider_payments(charges(spark, source_dir))
+    return C.provider_payments(charges(spark, source_dir, table=table))
 
 
-def top_drg_by_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_drg_by_count(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k DRG codes with the most current rows (hospitals billing them)."""
-    return C.top_drg_by_count(charges(spark, source_dir), k)
+    return C.top_drg_by_count(charges(spark, source_dir, table=table), k)
+
 
+def provider_report(spark: SparkSession, source_dir: str, table: str | None = None, view: str = "provider_charges") -> DataFrame:
+    """The hospital-by-diagnosis report with its sort keys and report order.
 
-def provider_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hospital-by-diagnosis report with its sort keys and report order."""
-    return R.provider_report(charges(spark, source_dir))
+    It reads a catalog view over the keyed charges table, which stays for
+    reporting tools; without ``table`` the charges are loaded into a new one."""
+    table = table or ingest_charges(spark, source_dir)
+    tables.create_view(spark, view, table, CHARGE_COLUMNS)
+    return R.provider_report(spark.table(view))
 
 
 def provider_report_cell(
@@ -216,34 +242,35 @@ def provider_report_cell(
     provider_id: str = "100003",
     provider_name: str = "DORGAL HEART INSTITUTE, INC",
     drg_definition: str = "NON-ACUTE ENDOCRINE SEPSIS AGE >17",
+    table: str | None = None,
 ) -> DataFrame:
     """One cell of the report, selected by exact state, hospital id, name and DRG text."""
-    return R.provider_report_cell(charges(spark, source_dir), state, provider_id, provider_name, drg_definition)
+    return R.provider_report_cell(charges(spark, source_dir, table=table), state, provider_id, provider_name, drg_definition)
 
 
-def member_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_totals(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Table-wide covered-charge total and row count of every hospital and DRG description."""
-    return R.member_totals(charges(spark, source_dir))
+    return R.member_totals(charges(spark, source_dir, table=table))
 
 
-def charge_measure_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_measure_defaults(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """One row of default measures: non-null counts of text columns, sums of measures, record count."""
-    return C.charge_measure_defaults(charges(spark, source_dir))
+    return C.charge_measure_defaults(charges(spark, source_dir, table=table))
 
 
-def state_charge_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_charge_totals(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Per state: hospitals, rows, discharges and covered charges."""
-    return C.state_charge_totals(charges(spark, source_dir))
+    return C.state_charge_totals(charges(spark, source_dir, table=table))
 
 
-def drg_hospital_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def drg_hospital_counts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Per DRG description: hospitals billing it and total discharges."""
-    return C.drg_hospital_counts(charges(spark, source_dir))
+    return C.drg_hospital_counts(charges(spark, source_dir, table=table))
 
 
-def drg_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+def drg_price_spread(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Spread of covered charges across hospitals for every DRG."""
-    return C.drg_price_spread(charges(spark, source_dir))
+    return C.drg_price_spread(charges(spark, source_dir, table=table))
 
 
 def charge_release_changes(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
@@ -280,7 +307,7 @@ def charge_file_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Loads the landed charge files into the batch-shape keyed table and
     reads it back with the declared schema. Header names are checked first;
-    a rerun rewrites the same partition and changes nothing."""
+    the same files again change nothing, others are merged in."""
     table = table or tables.new_location(spark, "charges-batch")
     lines = charge_file_lines(spark, source_dir)
     bad = CF.header_problems(lines).limit(1).collect()
@@ -288,16 +315,11 @@ def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = N
         raise ValueError("unexpected header in {}: {!r}".format(bad[0]["file_name"], bad[0]["header"]))
     parsed = CF.parse_charge_lines(lines)
     tables.create_keyed_table(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
-    parsed = parsed.persist()
-    try:
-        ok = parsed.where(F.col("reason").isNull()).select(*CHARGE_BATCH_COLUMNS, "_version")
-        tables.write_rows(ok, table, "_id", "files", 0)
-        tables.write_rejects(CF.line_rejects(parsed), table, "files", 0)
-    finally:
-        parsed.unpersist()
-    loaded = tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
-    LOG.info("charge files loaded into %s: %d current rows", table, loaded.count())
-    return loaded
+    run = tables.input_run(source_dir)
+    ok = parsed.where(F.col("reason").isNull()).select(*CHARGE_BATCH_COLUMNS, "_version")
+    tables.write_rows(ok, table, "_id", run, 0)
+    tables.write_rejects(CF.line_rejects(parsed), table, run, 0)
+    return tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
 
 
 def publish_charge_files(
@@ -308,15 +330,16 @@ def publish_charge_files(
     kafka_servers: str | None = None,
 ) -> DataFrame:
     """Appends the data lines of the landed files, unchanged and unkeyed, to
-    a topic folder (one subfolder per topic) and returns what was published.
+    a topic folder (one subfolder per topic and call) and returns what this call published.
     With ``kafka_servers`` the lines are also sent to that Kafka topic."""
     topic_dir = topic_dir or tables.new_location(spark, "topics")
     lines = CF.data_lines(charge_file_lines(spark, source_dir))
     if kafka_servers:
         write_kafka(lines, kafka_servers, topic)
-    lines.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(topic_dir)
-    published = spark.read.parquet(topic_dir).where(F.col("topic") == topic)
-    return published.select("file_name", "line_no", "value")
+    published = "{}/topic={}/run={}".format(topic_dir, topic, uuid.uuid4().hex)
+    lines = lines.select("file_name", "line_no", "value")
+    lines.write.parquet(published)
+    return spark.read.schema(lines.schema).parquet(published)
 
 
 # Streams -----------------------------------------------------------------------
@@ -354,8 +377,8 @@ def live_provider_report(spark: SparkSession, source_dir: str, table: str | None
     refresh = report_refresher(lambda: R.provider_report(read_charges_table(spark, table)), out, every)
     ingest_charges_stream(spark, source_dir, table, after_batch=refresh)
     if every > 1:
-        R.provider_report(read_charges_table(spark, table)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        write_refresh(R.provider_report(read_charges_table(spark, table)), out)
+    return latest_refresh(spark, out)
 
 
 # Payments: ingest --------------------------------------------------------------
@@ -383,13 +406,13 @@ def rebuild_payer_copy(spark: SparkSession, table: str, out: str) -> None:
 
 
 def ingest_payments(spark: SparkSession, source_dir: str, table: str | None = None, payer_copy: str | None = None) -> str:
-    """Batch load of the payment feed into the keyed payments table; a rerun
-    rewrites the same partition. With ``payer_copy`` the payer-clustered
+    """Batch load of the payment feed into the keyed payments table. The same
+    input again changes nothing, another one is merged in. With ``payer_copy`` the payer-clustered
     copy is rebuilt after the load."""
     table = table or tables.new_location(spark, "payments")
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     parsed = P.parse_payment_messages(payment_messages(spark, source_dir))
-    tables.load_batch(parsed, table, "_id", PAYMENT_COLUMNS, "load", 0)
+    tables.load_batch(parsed, table, "_id", PAYMENT_COLUMNS, tables.input_run(source_dir))
     if payer_copy:
         rebuild_payer_copy(spark, table, payer_copy)
     return table
@@ -403,15 +426,18 @@ def ingest_payments_stream(
     after_batch=None,
     max_files: int | None = None,
     query_name: str | None = None,
+    messages: DataFrame | None = None,
+    payer_copy: str | None = None,
 ) -> str:
-    """Streams the payments topic into the keyed payments table and returns
-    its location. With the default trigger the stream processes everything
+    """Streams the payments topic, or any stream ``messages`` with the columns
+    of the feed, into the keyed payments table and returns its location. With
+    ``payer_copy`` the payer-clustered copy is rebuilt when the stream stops. With the default trigger the stream processes everything
     available and stops; with an interval such as ``"2 seconds"`` it keeps
     running under ``query_name`` (see ``spark.streams``) until stopped."""
     table = table or tables.new_location(spark, "payments-stream")
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     query = start_keyed_ingest(
-        _stream(spark, source_dir, "payment_feed", PAYMENT_TOPICS, max_files),
+        messages if messages is not None else _stream(spark, source_dir, "payment_feed", PAYMENT_TOPICS, max_files),
         P.parse_payment_messages,
         table,
         _checkpoint(table),
@@ -422,6 +448,8 @@ def ingest_payments_stream(
     )
     if trigger in (None, "available_now"):
         query.awaitTermination()
+        if payer_copy:
+            rebuild_payer_copy(spark, table, payer_copy)
     return table
 
 
@@ -436,38 +464,36 @@ def payment_stream_ingest(spark: SparkSession, source_dir: str, table: str | Non
 
 
 def payment_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined payment messages with the reason of each."""
-    return P.rejects(P.parse_payment_messages(payment_messages(spark, source_dir)))
+    """Loads the keyed payments table and reads the quarantine stored beside it:
+    every rejected message with its reason."""
+    return tables.read_rejects(spark, ingest_payments(spark, source_dir))
 
 
-def payment_json_export(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+def payment_json_export(spark: SparkSession, source_dir: str, out: str | None = None, table: str | None = None) -> DataFrame:
     """Writes every payment as a JSON document (a JSON-lines folder) and
     returns the documents read back with their key."""
     out = out or tables.new_location(spark, "payment-docs")
-    write_documents(to_documents(payments(spark, source_dir), "_id", PAYMENT_COLUMNS), out)
+    write_documents(to_documents(payments(spark, source_dir, table=table), "_id", PAYMENT_COLUMNS), out)
     docs = spark.read.text(out).select(F.col("value").alias("doc"))
     return docs.select(F.get_json_object("doc", "$._id").alias("_id"), "doc")
 
 
-def document_scan(spark: SparkSession, source_dir: str, docs: str | None = None, sampling_ratio: float = 1.0) -> DataFrame:
-    """Reads exported payment documents with types discovered from them.
-
-    Discovery reads every document unless ``sampling_ratio`` is below 1.
-    """
+def document_scan(spark: SparkSession, source_dir: str, docs: str | None = None, table: str | None = None) -> DataFrame:
+    """Reads exported payment documents with types discovered from all of them."""
     if docs is None:
         docs = tables.new_location(spark, "payment-docs")
-        write_documents(to_documents(payments(spark, source_dir), "_id", PAYMENT_COLUMNS), docs)
-    found = read_documents(spark, docs, sampling_ratio=sampling_ratio)
+        write_documents(to_documents(payments(spark, source_dir, table=table), "_id", PAYMENT_COLUMNS), docs)
+    found = read_documents(spark, docs)
     cols = []
     for name, dtype in ((f.name, f.dataType) for f in PAYMENTS_SCHEMA.fields):
         cols.append((F.col(name) if name in found.columns else F.lit(None)).cast(dtype).alias(name))
     return found.select(*cols)
 
 
-def payer_clustered_copy(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+def payer_clustered_copy(spark: SparkSession, source_dir: str, out: str | None = None, table: str | None = None) -> DataFrame:
     """Writes the payments clustered on payer and returns the copy read back."""
     out = out or tables.new_location(spark, "payments-by-payer")
-    clustered_copy(payments(spark, source_dir), "payer", out, tie="_id")
+    clustered_copy(payments(spark, source_dir, table=table), "payer", out, tie="_id")
     return spark.read.schema(PAYMENTS_SCHEMA).parquet(out)
 
 
@@ -480,200 +506,200 @@ def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None =
     refresh = report_refresher(lambda: P.top_nature_total(read_payments_table(spark, table), k), out, every)
     ingest_payments_stream(spark, source_dir, table, after_batch=refresh)
     if every > 1:
-        P.top_nature_total(read_payments_table(spark, table), k).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        write_refresh(P.top_nature_total(read_payments_table(spark, table), k), out)
+    return latest_refresh(spark, out)
 
 
 # Payments: queries -------------------------------------------------------------
 
 
-def payments_over_2000(spark: SparkSession, source_dir: str, threshold: float = 2000.0) -> DataFrame:
+def payments_over_2000(spark: SparkSession, source_dir: str, threshold: float = 2000.0, table: str | None = None) -> DataFrame:
     """Payments strictly above the threshold (2000 by default)."""
-    return P.payments_over(payments(spark, source_dir), threshold)
+    return P.payments_over(payments(spark, source_dir, table=table), threshold)
 
 
-def payments_over_1000(spark: SparkSession, source_dir: str, threshold: float = 1000.0) -> DataFrame:
+def payments_over_1000(spark: SparkSession, source_dir: str, threshold: float = 1000.0, table: str | None = None) -> DataFrame:
     """Payments strictly above the threshold (1000 by default)."""
-    return P.payments_over(payments(spark, source_dir), threshold)
+    return P.payments_over(payments(spark, source_dir, table=table), threshold)
 
 
-def physician_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def physician_amounts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Key, physician id and amount of every payment."""
-    return P.physician_amounts(payments(spark, source_dir))
+    return P.physician_amounts(payments(spark, source_dir, table=table))
 
 
-def physician_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def physician_ids(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Key and physician id of every payment."""
-    return P.physician_ids(payments(spark, source_dir))
+    return P.physician_ids(payments(spark, source_dir, table=table))
 
 
-def physician_exact(spark: SparkSession, source_dir: str, physician_id: str = "48213") -> DataFrame:
+def physician_exact(spark: SparkSession, source_dir: str, physician_id: str = "48213", table: str | None = None) -> DataFrame:
     """Payments to exactly this physician id."""
-    return P.physician_exact(payments(spark, source_dir), physician_id)
+    return P.physician_exact(payments(spark, source_dir, table=table), physician_id)
 
 
-def top_nature_by_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_nature_by_count(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k natures of payment with the most payments."""
-    return P.top_nature_by_count(payments(spark, source_dir), k)
+    return P.top_nature_by_count(payments(spark, source_dir, table=table), k)
 
 
-def nature_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def nature_counts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Payments per nature of payment, all natures, ranked by count."""
-    return P.nature_counts(payments(spark, source_dir))
+    return P.nature_counts(payments(spark, source_dir, table=table))
 
 
-def large_payments_by_nature(spark: SparkSession, source_dir: str, threshold: float = 1000.0) -> DataFrame:
+def large_payments_by_nature(spark: SparkSession, source_dir: str, threshold: float = 1000.0, table: str | None = None) -> DataFrame:
     """Payments above the threshold per nature, all natures, ranked by count."""
-    return P.large_payments_by_nature(payments(spark, source_dir), threshold)
+    return P.large_payments_by_nature(payments(spark, source_dir, table=table), threshold)
 
 
-def top_nature_rounded(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_nature_rounded(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k natures with the largest total of amounts rounded half-even to whole dollars."""
-    return P.top_nature_rounded(payments(spark, source_dir), k)
+    return P.top_nature_rounded(payments(spark, source_dir, table=table), k)
 
 
-def top_specialty_with_count(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_specialty_with_count(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k specialties (null dropped) by rounded total, with their payment counts."""
-    return P.top_specialty_with_count(payments(spark, source_dir), k)
+    return P.top_specialty_with_count(payments(spark, source_dir, table=table), k)
 
 
-def top_specialty_rounded(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_specialty_rounded(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k specialties (null dropped) by rounded total."""
-    return P.top_specialty_rounded(payments(spark, source_dir), k)
+    return P.top_specialty_rounded(payments(spark, source_dir, table=table), k)
 
 
-def top_specialty_total(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_specialty_total(spark: SparkSession, source_dir: str, k: int = 10, table: str | None = None) -> DataFrame:
     """The k specialties by total amount, the missing specialty a group of its own."""
-    return P.top_specialty_total(payments(spark, source_dir), k)
+    return P.top_specialty_total(payments(spark, source_dir, table=table), k)
 
 
-def top_physician_revenue(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_physician_revenue(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k physicians who received the most money."""
-    return P.top_physician_revenue(payments(spark, source_dir), k)
+    return P.top_physician_revenue(payments(spark, source_dir, table=table), k)
 
 
-def top_nature_total(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_nature_total(spark: SparkSession, source_dir: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k natures of payment by total amount."""
-    return P.top_nature_total(payments(spark, source_dir), k)
+    return P.top_nature_total(payments(spark, source_dir, table=table), k)
 
 
-def specialty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def specialty_summary(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count and total per specialty, all specialties, ranked by total."""
-    return P.specialty_summary(payments(spark, source_dir))
+    return P.specialty_summary(payments(spark, source_dir, table=table))
 
 
-def prefix_physician(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+def prefix_physician(spark: SparkSession, source_dir: str, prefix: str = "48213", table: str | None = None) -> DataFrame:
     """Key, physician id and amount of payments whose key starts with the prefix."""
-    return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "physician_id", "amount"])
+    return P.by_key_prefix(payments(spark, source_dir, table=table), prefix, ["_id", "physician_id", "amount"])
 
 
-def prefix_specialty(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+def prefix_specialty(spark: SparkSession, source_dir: str, prefix: str = "48213", table: str | None = None) -> DataFrame:
     """Key, specialty and amount of payments whose key starts with the prefix."""
-    return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "physician_specialty", "amount"])
+    return P.by_key_prefix(payments(spark, source_dir, table=table), prefix, ["_id", "physician_specialty", "amount"])
 
 
-def prefix_amounts(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+def prefix_amounts(spark: SparkSession, source_dir: str, prefix: str = "48213", table: str | None = None) -> DataFrame:
     """Key and amount of payments whose key starts with the prefix."""
-    return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "amount"])
+    return P.by_key_prefix(payments(spark, source_dir, table=table), prefix, ["_id", "amount"])
 
 
-def find_prefix(spark: SparkSession, source_dir: str, prefix: str = "48213") -> DataFrame:
+def find_prefix(spark: SparkSession, source_dir: str, prefix: str = "48213", table: str | None = None) -> DataFrame:
     """Document-style lookup by key prefix: key and amount."""
-    return P.by_key_prefix(payments(spark, source_dir), prefix, ["_id", "amount"])
+    return P.by_key_prefix(payments(spark, source_dir, table=table), prefix, ["_id", "amount"])
 
 
-def month_physician(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+def month_physician(spark: SparkSession, source_dir: str, month: str = "02", table: str | None = None) -> DataFrame:
     """Key, physician id and amount of payments matching the wildcard month pattern."""
-    return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "physician_id", "amount"])
+    return P.by_month_wildcard(payments(spark, source_dir, table=table), month, ["_id", "physician_id", "amount"])
 
 
-def month_specialty(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+def month_specialty(spark: SparkSession, source_dir: str, month: str = "02", table: str | None = None) -> DataFrame:
     """Key, specialty and amount of payments matching the wildcard month pattern."""
-    return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "physician_specialty", "amount"])
+    return P.by_month_wildcard(payments(spark, source_dir, table=table), month, ["_id", "physician_specialty", "amount"])
 
 
-def find_month_wildcard(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+def find_month_wildcard(spark: SparkSession, source_dir: str, month: str = "02", table: str | None = None) -> DataFrame:
     """Document-style lookup by the wildcard month pattern: key and amount."""
-    return P.by_month_wildcard(payments(spark, source_dir), month, ["_id", "amount"])
+    return P.by_month_wildcard(payments(spark, source_dir, table=table), month, ["_id", "amount"])
 
 
-def find_month_literal(spark: SparkSession, source_dir: str, month: str = "02") -> DataFrame:
+def find_month_literal(spark: SparkSession, source_dir: str, month: str = "02", table: str | None = None) -> DataFrame:
     """Document-style lookup of payments dated in the month, matched precisely."""
-    return P.by_month_literal(payments(spark, source_dir), month, ["_id", "nature_of_payment", "amount"])
+    return P.by_month_literal(payments(spark, source_dir, table=table), month, ["_id", "nature_of_payment", "amount"])
 
 
-def find_large_payments(spark: SparkSession, source_dir: str, threshold: float = 10000.0) -> DataFrame:
+def find_large_payments(spark: SparkSession, source_dir: str, threshold: float = 10000.0, table: str | None = None) -> DataFrame:
     """Document-style lookup of payments of at least the threshold (10000 by default)."""
-    return P.find_large_payments(payments(spark, source_dir), threshold)
+    return P.find_large_payments(payments(spark, source_dir, table=table), threshold)
 
 
-def find_first_five(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+def find_first_five(spark: SparkSession, source_dir: str, n: int = 5, table: str | None = None) -> DataFrame:
     """The n payments with the smallest keys, all fields."""
-    return P.find_first(payments(spark, source_dir), n)
+    return P.find_first(payments(spark, source_dir, table=table), n)
 
 
-def lookup_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def lookup_match_counts(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Row counts of the large-payment and literal-month lookups."""
-    return P.lookup_match_counts(payments(spark, source_dir))
+    return P.lookup_match_counts(payments(spark, source_dir, table=table))
 
 
 DEFAULT_PAYER = "Helixor Biologics, Inc."
 
 
-def payer_exact(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER) -> DataFrame:
+def payer_exact(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER, table: str | None = None) -> DataFrame:
     """Payments by exactly this payer name."""
-    return P.payer_exact(payments(spark, source_dir), payer, ["_id", "amount", "payer"])
+    return P.payer_exact(payments(spark, source_dir, table=table), payer, ["_id", "amount", "payer"])
 
 
-def find_payer(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER, clustered: str | None = None) -> DataFrame:
+def find_payer(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER, clustered: str | None = None, table: str | None = None) -> DataFrame:
     """Payments by one payer; reads the payer-clustered copy when given."""
-    source = spark.read.schema(PAYMENTS_SCHEMA).parquet(clustered) if clustered else payments(spark, source_dir)
+    source = spark.read.schema(PAYMENTS_SCHEMA).parquet(clustered) if clustered else payments(spark, source_dir, table=table)
     return P.payer_exact(source, payer, ["_id", "payer", "amount", "nature_of_payment"])
 
 
-def payer_contains(spark: SparkSession, source_dir: str, text: str = "Biologics") -> DataFrame:
+def payer_contains(spark: SparkSession, source_dir: str, text: str = "Biologics", table: str | None = None) -> DataFrame:
     """Payments whose payer name contains the text, case-sensitive."""
-    return P.payer_contains(payments(spark, source_dir), text)
+    return P.payer_contains(payments(spark, source_dir, table=table), text)
 
 
-def distinct_payers(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_payers(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """The distinct payer names."""
-    return P.distinct_payers(payments(spark, source_dir))
+    return P.distinct_payers(payments(spark, source_dir, table=table))
 
 
-def payer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def payer_summary(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count, total and largest amount per payer."""
-    return P.payer_summary(payments(spark, source_dir))
+    return P.payer_summary(payments(spark, source_dir, table=table))
 
 
-def payer_nature_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def payer_nature_totals(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count and total per payer and nature of payment."""
-    return P.payer_nature_totals(payments(spark, source_dir))
+    return P.payer_nature_totals(payments(spark, source_dir, table=table))
 
 
-def top_physicians_per_payer(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+def top_physicians_per_payer(spark: SparkSession, source_dir: str, k: int = 3, table: str | None = None) -> DataFrame:
     """For each payer, the k physicians it paid the most."""
-    return P.top_physicians_per_payer(payments(spark, source_dir), k)
+    return P.top_physicians_per_payer(payments(spark, source_dir, table=table), k)
 
 
-def monthly_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_payment_totals(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count and total per calendar month of valid MM/dd/yyyy payment dates."""
-    return P.monthly_payment_totals(payments(spark, source_dir))
+    return P.monthly_payment_totals(payments(spark, source_dir, table=table))
 
 
-def payer_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def payer_monthly_trend(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count and total per payer and month of the payment date."""
-    return P.payer_monthly_trend(payments(spark, source_dir))
+    return P.payer_monthly_trend(payments(spark, source_dir, table=table))
 
 
-def approx_distinct_physicians(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_physicians(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Approximate distinct physicians overall and per nature of payment."""
-    return P.approx_distinct_physicians(payments(spark, source_dir))
+    return P.approx_distinct_physicians(payments(spark, source_dir, table=table))
 
 
-def approx_distinct_payers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_payers(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Approximate distinct payers per specialty."""
-    return P.approx_distinct_payers(payments(spark, source_dir))
+    return P.approx_distinct_payers(payments(spark, source_dir, table=table))
 
 
 def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Numbers every row 1..n in ``order`` without moving all rows to one task.
+    """Numbers every row 1..n (a bigint) in ``order`` without moving all rows to one task.
 
     The rows are range-partitioned and sorted; in the same pass each row
     records its partition and its place inside the partition (the lower bits
@@ -61,7 +61,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     )
     place = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
     ranked = ordered.join(F.broadcast(starts), "_part").withColumn(
-        rank_col, (F.col("_start") + place + F.lit(1)).cast("int")
+        rank_col, F.col("_start") + place + F.lit(1)
     )
     return ranked.drop("_part", "_pos", "_start")
 

@@ -29,7 +29,7 @@ from carepay.functions import (
     unquote,
 )
 from carepay.functions.csv_fields import once_per_row, with_legacy_split, with_split_record
-from carepay.operators import latest_per_key, top_k
+from carepay.operators import latest_per_key, rank_all, top_k
 from carepay.operators.sequence import changed, with_previous
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import CHARGE_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_MEASURES, CHARGE_TEXT_COLUMNS
@@ -111,7 +111,7 @@ def parse_charge_messages_legacy(messages: DataFrame) -> DataFrame:
     """
     value = F.coalesce(F.col("value"), F.lit(""))
     staged = with_legacy_split(messages.select(*MESSAGE_COLUMNS), value)
-    drg = F.split(F.regexp_replace(field("_f", 0), r"-+$", ""), "-", -1)
+    drg = F.split(F.regexp_replace(field("_f", 0), r"-+\z", ""), "-", -1)
     staged = once_per_row(
         staged,
         "_u",
@@ -205,31 +205,53 @@ def state_charge_totals(charges: DataFrame) -> DataFrame:
     )
 
 
-def drg_price_spread(charges: DataFrame, accuracy: int = 10000) -> DataFrame:
+def drg_price_spread(charges: DataFrame) -> DataFrame:
     """Per DRG description, how covered charges vary across hospitals:
     hospitals billing it, lowest, median and highest average covered
-    charge, and the ratio of highest to lowest (null when the lowest is 0).
+    charge, and the ratio of highest to lowest.
 
-    The median is ``percentile_approx``: a bounded quantile sketch merged
-    map-side, exact in rank for groups up to ``accuracy`` rows and within
-    1/``accuracy`` of the rank beyond, so the largest DRG never gathers its
-    values in one task.
+    A charge of 0.0 stands for one that could not be read and is left out of
+    the prices. The median is exact for a DRG of any size: all prices are
+    ranked in one range-partitioned sort, and the middle one or two of each
+    DRG are found by their rank.
     """
     covered = F.col("avg_covered_charges")
-    spread = charges.groupBy("drg_definition").agg(
+    rows = charges.select("drg_definition", "provider_id", F.when(covered != 0, covered).alias("price"))
+    ranked = rank_all(rows, [asc("drg_definition"), asc("price")], "_at").checkpoint()
+    spread = ranked.groupBy("drg_definition").agg(
         F.count_distinct("provider_id").alias("hospitals"),
-        F.min(covered).alias("min_covered"),
-        F.percentile_approx(covered, 0.5, accuracy).alias("median_covered"),
-        F.max(covered).alias("max_covered"),
+        F.min("price").alias("min_covered"),
+        F.max("price").alias("max_covered"),
+        F.min("_at").alias("_first"),
+        F.count("price").alias("_n"),
     )
-    ratio = F.when(F.col("min_covered") > 0, F.col("max_covered") / F.col("min_covered"))
-    return spread.withColumn("spread_ratio", ratio)
+    # Without a price the two middles are no ranks of the DRG.
+    middle = spread.where("_n > 0").select(
+        F.explode(F.array(F.expr("_first + (_n - 1) div 2"), F.expr("_first + _n div 2"))).alias("_at")
+    )
+    medians = ranked.join(middle, "_at").groupBy("drg_definition").agg(F.avg("price").alias("median_covered"))
+    medians = medians.select(F.col("drg_definition").alias("_drg"), "median_covered")
+    joined = spread.join(medians, F.col("drg_definition").eqNullSafe(F.col("_drg")), "left")
+    return joined.select(
+        "drg_definition",
+        "hospitals",
+        "min_covered",
+        "median_covered",
+        "max_covered",
+        (F.col("max_covered") / F.nullif("min_covered", F.lit(0.0))).alias("spread_ratio"),
+    )
+
+
+def _readable(measure: str) -> F.Column:
+    return (F.col(measure) != 0) & (F.col("prev_" + measure) != 0)
 
 
 def charge_release_changes(parsed: DataFrame) -> DataFrame:
     """Per charge key, each accepted message whose measures differ from the
     key's previous accepted message (in publication order): when, the
     previous publication time, and how each measure moved (new minus old).
+    A measure of 0.0 stands for text that could not be read: a change from or
+    to it is no change of price, and its movement is null.
 
     The previous message comes from ``with_previous``, so a key sent
     millions of times is still spread over many tasks.
@@ -240,12 +262,12 @@ def charge_release_changes(parsed: DataFrame) -> DataFrame:
     paired = with_previous(ok, "_id", ["_version"], ["published_at", *CHARGE_MEASURES])
     moved = F.lit(False)
     for m in CHARGE_MEASURES:
-        moved = moved | changed(F.col(m), F.col("prev_" + m))
+        moved = moved | (_readable(m) & changed(F.col(m), F.col("prev_" + m)))
     return paired.where(F.col("prev_published_at").isNotNull() & moved).select(
         "_id",
         "published_at",
         F.col("prev_published_at").alias("previous_published_at"),
-        *[(F.col(m) - F.col("prev_" + m)).alias(m + "_change") for m in CHARGE_MEASURES],
+        *[F.when(_readable(m), F.col(m) - F.col("prev_" + m)).alias(m + "_change") for m in CHARGE_MEASURES],
     )
 
 

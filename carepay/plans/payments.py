@@ -195,13 +195,13 @@ def top_nature_by_count(payments: DataFrame, k: int = 5) -> DataFrame:
 
 def nature_counts(payments: DataFrame) -> DataFrame:
     """Payments per nature, all natures, ranked by count."""
-    return rank_all(_counts(payments, "nature_of_payment"), [desc("count"), asc("nature_of_payment")])
+    return rank_all(_counts(payments, "nature_of_payment"), [desc("count"), asc("nature_of_payment")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def large_payments_by_nature(payments: DataFrame, threshold: float = 1000.0) -> DataFrame:
     """Payments above ``threshold`` per nature, all natures, ranked by count."""
     big = payments.where(F.col("amount") > threshold)
-    return rank_all(_counts(big, "nature_of_payment"), [desc("count"), asc("nature_of_payment")])
+    return rank_all(_counts(big, "nature_of_payment"), [desc("count"), asc("nature_of_payment")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def _rounded_total(c: str = "amount") -> F.Column:
@@ -251,7 +251,7 @@ def specialty_summary(payments: DataFrame) -> DataFrame:
     totals = payments.groupBy("physician_specialty").agg(
         F.count(F.lit(1)).alias("cnt"), exact_sum("amount").alias("total")
     )
-    return rank_all(totals, [desc("total"), asc("physician_specialty")])
+    return rank_all(totals, [desc("total"), asc("physician_specialty")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def payer_summary(payments: DataFrame) -> DataFrame:
@@ -333,7 +333,8 @@ def approx_distinct_payers(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def payer_name_variants(parsed: DataFrame) -> DataFrame:
     """Manufacturer ids paying under more than one spelling of their name,
-    and names used by more than one id, from accepted messages.
+    and names used by more than one id, from accepted messages. A missing id
+    or name is no spelling and is left out.
 
     One row per (payer_id, payer) pair involved, with its message count,
     the number of names its id uses and the number of ids its name has.
@@ -342,7 +343,7 @@ def payer_name_variants(parsed: DataFrame) -> DataFrame:
     messages the largest manufacturer sends.
     """
     pairs = (
-        parsed.where(F.col("reason").isNull())
+        parsed.where(F.col("reason").isNull() & F.col("payer_id").isNotNull() & F.col("payer").isNotNull())
         .groupBy("payer_id", "payer")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

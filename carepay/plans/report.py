@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepay.functions import decimal_sum, exact_sum
+from carepay.functions import add_partial_sums, exact_sum, partial_sum, total
 from carepay.operators import rank_all
 from carepay.session import checkpoint_folder
 from carepay.operators.ranking import asc, desc
@@ -41,12 +41,12 @@ def report_order() -> list:
 
 
 def _cell_sums(charges: DataFrame) -> DataFrame:
-    # Exact decimal sums per cell; the totals below are rolled up from them.
-    return charges.groupBy(*REPORT_DIMENSIONS).agg(*[decimal_sum(src).alias(name) for name, src in REPORT_SUMS])
+    # Partial sums per cell; the totals below are rolled up from them.
+    return charges.groupBy(*REPORT_DIMENSIONS).agg(*[partial_sum(src).alias(name) for name, src in REPORT_SUMS])
 
 
 def _as_double(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
+    return df.select(*[total(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def report_cells(charges: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def _attach_total(report: DataFrame, cells: DataFrame, dimension: str, name: str
     # Totals have one row per member. No broadcast hint: adaptive execution
     # switches to a broadcast join when the measured totals are small and
     # keeps the sort-merge join (with skew splitting) when they are not.
-    totals = cells.groupBy(dimension).agg(F.sum("sum_avg_covered_charges").alias(name))
+    totals = cells.groupBy(dimension).agg(add_partial_sums("sum_avg_covered_charges").alias(name))
     t = totals.select(F.col(dimension).alias("_member"), name)
     return report.join(t, report[dimension].eqNullSafe(t["_member"]), "left").drop("_member")
 
@@ -105,7 +105,7 @@ def provider_report(charges: DataFrame, with_order: bool = True) -> DataFrame:
     if not with_order:
         return report
     ranked = rank_all(report, report_order(), "report_order")
-    return ranked.select(*REPORT_DIMENSIONS, *sums, F.col("report_order").cast("bigint"))
+    return ranked.select(*REPORT_DIMENSIONS, *sums, "report_order")
 
 
 def provider_report_cell(

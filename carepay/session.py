@@ -10,9 +10,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     the default home of tables and stream checkpoints.
 
     It is read from the session (``SparkContext.setCheckpointDir`` or
-    ``spark.checkpoint.dir``). Only when neither is set does the library set
-    one, under the session's warehouse directory, which a cluster keeps on
-    shared storage.
+    ``spark.checkpoint.dir``). Only when neither is set, and only in a local
+    session, does the library set one, under the session's warehouse
+    directory. On a cluster that folder may be local to one machine, so there
+    the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -26,6 +27,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

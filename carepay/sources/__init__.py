@@ -5,7 +5,6 @@ from carepay.sources.feeds import (
     read_feed_stream,
     read_kafka,
     read_kafka_stream,
-    spread,
     table_path,
     write_kafka,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "read_kafka_stream",
     "read_landed_lines",
     "read_text_lines",
-    "spread",
     "table_path",
     "write_kafka",
 ]

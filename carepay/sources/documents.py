@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_documents(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
-    """Reads JSON-lines documents; without ``schema`` the field types are
-    discovered from the documents (integers as long, decimals as double)
-    and a field missing from a document reads as null. Discovery reads all
-    documents; a ``sampling_ratio`` below 1 reads a fraction of them, for
-    very large folders whose documents share one shape."""
-    reader = spark.read.option("samplingRatio", str(sampling_ratio))
-    if schema is not None:
-        reader = reader.schema(schema)
+def read_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads JSON-lines documents; a field missing from a document reads as null.
+
+    Without ``schema`` the field types are discovered from all documents
+    (integers as long, decimals as double), which reads them twice.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.json(path)

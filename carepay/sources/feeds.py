@@ -34,55 +34,35 @@ def parse_topic_list(topics: str | Sequence[str] | None) -> list[str] | None:
     return sorted({t.strip() for t in items if t.strip()})
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads an input read as too few splits over the cluster.
-
-    Parsing raw lines costs CPU per row. A small file stored as one Parquet
-    row group is read as a single split, so one task would parse it all;
-    when the scan has fewer partitions than the cluster's default
-    parallelism, rows are dealt round-robin to that many partitions. A large
-    input already has at least that many splits and is left alone, so no
-    shuffle is added at scale. Sessions that expose no partition count
-    (Spark Connect) leave the input as it is.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
-def read_feed(spark: SparkSession, path: str, topics: str | Sequence[str] | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, topics: str | Sequence[str] | None = None, partitions: int | None = None
+) -> DataFrame:
     """All messages of a landed topic table, optionally only some topics.
 
-    The topic filter is pushed to the Parquet scan.
+    The topic filter is pushed to the Parquet scan. A table stored as a single
+    row group is read, and then parsed, by one task: ``partitions`` deals its
+    rows out to that many, at the price of a shuffle.
     """
-    df = spark.read.schema(FEED_SCHEMA).parquet(path)
-    return spread(_only_topics(df, parse_topic_list(topics)))
+    df = _only_topics(spark.read.schema(FEED_SCHEMA).parquet(path), parse_topic_list(topics))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_feed_stream(
     spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
+    path: str,
     topics: str | Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A landed topic folder as a stream; new files are new messages.
+    """A landed topic table as a stream; new files are new messages.
 
-    ``file_glob`` restricts the files read from the folder (for example one
-    table of a folder holding several). ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    ``path`` is a folder of Parquet files, or a pattern such as ``/feeds/x.parque[t]``,
+    which finds a table stored as one file as well as one stored as a folder.
+    ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _only_topics(reader.parquet(folder), parse_topic_list(topics))
+    return _only_topics(reader.parquet(path), parse_topic_list(topics))
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming ingest into a keyed table.
 
-Each micro-batch is parsed once (persisted for its two writes), its
+Each micro-batch's
 rejects are written beside the table and its best row per key is written
 as the batch's own partition. The partition is named by the streaming
 query's id, which the checkpoint keeps across restarts: a retried or
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carepay import tables
-from carepay.sources.feeds import spread
 
 Parser = Callable[[DataFrame], DataFrame]
 AfterBatch = Callable[[DataFrame, int], None]
@@ -26,13 +25,12 @@ AfterBatch = Callable[[DataFrame, int], None]
 def stream_run_id(batch: DataFrame) -> str:
     """Id of the streaming query running the current micro-batch; it stays
     the same across restarts from one checkpoint and changes with a fresh
-    checkpoint. Sessions that do not expose it share one run name, so a
-    replay then rewrites the same batch partitions, which is also safe."""
-    try:
-        qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    except Exception:
-        qid = None
-    return "stream-" + (qid or "unnamed")
+    checkpoint. Without it two streams could overwrite each other's batches,
+    so a batch outside a stream is an error."""
+    qid = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not qid:
+        raise RuntimeError("the id of the streaming query is not known")
+    return "stream-" + qid
 
 
 def trigger_options(trigger: str | None) -> dict:
@@ -62,7 +60,7 @@ def start_keyed_ingest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables.load_batch(parser(spread(batch)), table, key, row_columns, stream_run_id(batch), batch_id)
+        tables.load_batch(parser(batch), table, key, row_columns, stream_run_id(batch), batch_id)
         if after_batch is not None:
             after_batch(batch, batch_id)
 

@@ -3,21 +3,29 @@
 After every micro-batch has been stored in the keyed table, the report is
 recomputed from the table's current rows, so a replaced key counts once,
 with its latest values; a running sum over the stream would count it twice.
-The refreshed result overwrites the report folder.
+Every refresh goes to a folder of its own, and readers take the newest one
+that is complete, so they always find a report.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_refresh(report: DataFrame, out: str) -> None:
+    """Adds a refresh, numbered by the time in microseconds."""
+    report.write.parquet("{}/refresh={}".format(out, time.time_ns() // 1000))
 
 
 def report_refresher(
     report: Callable[[], DataFrame], out: str, every: int = 1
 ) -> Callable[[DataFrame, int], None]:
-    """A callback for ``start_keyed_ingest`` that rewrites ``out`` with a
-    fresh ``report()`` after every ``every``-th batch.
+    """A callback for ``start_keyed_ingest`` that adds a fresh ``report()``
+    under ``out`` after every ``every``-th batch.
 
     A full refresh reads the whole keyed table, so on a large table with a
     short trigger ``every`` spaces the refreshes out; callers refresh once
@@ -26,6 +34,13 @@ def report_refresher(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch_id % every == 0:
-            report().write.mode("overwrite").parquet(out)
+            write_refresh(report(), out)
 
     return refresh
+
+
+def latest_refresh(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete refresh; only its folder is read."""
+    refreshes = spark.read.parquet(out)
+    newest = refreshes.agg(F.max("refresh")).first()[0]
+    return refreshes.where(F.col("refresh") == newest).drop("refresh")

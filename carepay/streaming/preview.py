@@ -26,8 +26,9 @@ def start_preview(
 
     def sample(batch: DataFrame, batch_id: int) -> None:
         parsed = parser(batch).where(F.col("reason").isNull()).drop("reason", "_version", "value")
-        head = parsed.limit(rows).withColumn("batch", F.lit(batch_id).cast("long"))
-        head.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+        head = parsed.limit(rows)
+        # Written to the batch's own folder, so a batch without accepted records leaves the schema there.
+        head.write.mode("overwrite").parquet("{}/batch={}".format(out, batch_id))
         if show:
             head.show(rows, truncate=False)
 

@@ -6,8 +6,7 @@ Layout of a keyed table at ``<path>``::
     <path>/rejects/run=<run>/batch=<n>/part-*.parquet  quarantined messages
 
 Every load or micro-batch writes the best row per key of its own input
-into its own ``run``/``batch`` partition, with dynamic partition overwrite,
-so retrying a batch rewrites the same partition and never duplicates it.
+into its own ``run``/``batch`` partition and replaces what that holds, so retrying a batch rewrites the same partition and never duplicates it.
 The current table is the row with the greatest ``_version`` per key over
 all partitions; since that choice depends only on the rows, a replay or a
 late message in any batch cannot make an older version win.
@@ -19,6 +18,7 @@ the per-key resolution, and ``read_current`` works on both.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,6 @@ from carepay.schemas import REJECT_SCHEMA
 ROWS = "rows"
 COMPACTED = "compacted"
 REJECTS = "rejects"
-PARTITIONS = ["run", "batch"]
 
 
 def workspace(spark: SparkSession) -> str:
@@ -46,26 +45,21 @@ def new_location(spark: SparkSession, name: str) -> str:
     return "{}/carepay/{}-{}".format(workspace(spark), name, uuid.uuid4().hex[:12])
 
 
-def _stored(df: DataFrame, run: str, batch: int) -> DataFrame:
-    return df.withColumn("run", F.lit(run)).withColumn("batch", F.lit(batch).cast("long"))
+def input_run(source: str) -> str:
+    """The run name of a batch load: the same input rewrites its partition, any other adds one."""
+    return "load-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _write_partition(df: DataFrame, folder: str, run: str, batch: int) -> None:
-    (
-        _stored(df, run, batch)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(folder)
-    )
+def _write_partition(df: DataFrame, folder: str, run: str, batch: int, mode: str = "overwrite") -> None:
+    """Replaces one partition, also by no rows: the folder then holds a file with the schema alone."""
+    df.write.mode(mode).parquet("{}/run={}/batch={}".format(folder, run, batch))
 
 
 def create_keyed_table(spark: SparkSession, path: str, row_schema: T.StructType, version_type: T.DataType) -> None:
     """Creates the keyed table's folders if missing; an existing table is left as is."""
     rows = T.StructType(list(row_schema.fields) + [T.StructField("_version", version_type)])
     for sub, schema in ((ROWS, rows), (REJECTS, REJECT_SCHEMA)):
-        empty = _stored(spark.createDataFrame([], schema), "init", 0)
-        empty.write.mode("append").partitionBy(*PARTITIONS).parquet(path + "/" + sub)
+        _write_partition(spark.createDataFrame([], schema), path + "/" + sub, "init", 0, "ignore")
 
 
 def write_rows(rows: DataFrame, path: str, key: str, run: str, batch: int) -> None:
@@ -109,12 +103,22 @@ def read_current(
     return latest.select(*cols)
 
 
-def read_compacted(spark: SparkSession, path: str, row_schema: T.StructType, version_type: T.DataType) -> DataFrame:
-    """The rows of a table written by ``compact``: already one per key, so
-    they are read as they are, with no per-key resolution and no shuffle;
-    the partition filter reads only the compacted partition."""
-    rows = read_versions(spark, path, row_schema, version_type).where(F.col("run") == COMPACTED)
-    return rows.select(*[f.name for f in row_schema.fields])
+def read_compacted(
+    spark: SparkSession, path: str, row_schema: T.StructType, version_type: T.DataType, key: str = "_id"
+) -> DataFrame:
+    """The current rows of a table written by ``compact``, loads since then included.
+
+    Compacted rows are one per key already. Only those whose key came again in
+    a later load are compared with it; the others are read as they are.
+    """
+    versions = read_versions(spark, path, row_schema, version_type)
+    compacted, later = versions.where(F.col("run") == COMPACTED), versions.where(F.col("run") != COMPACTED)
+    columns = [f.name for f in row_schema.fields]
+    if later.isEmpty():  # nothing to compare: no shuffle either
+        return compacted.select(*columns)
+    keys = later.select(key).distinct()
+    changed = latest_per_key(later.unionByName(compacted.join(keys, key, "left_semi")), key)
+    return compacted.join(keys, key, "left_anti").unionByName(changed).select(*columns)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -155,17 +159,13 @@ def load_batch(
     """Stores one parsed input as partition ``run``/``batch``: its accepted
     rows (best per key) and its rejects.
 
-    The parsed input is persisted so the scan and the parse run once for
-    both writes, and released afterwards.
+    The input is scanned and parsed for each of the two writes: keeping it
+    would fill the executors' memory and disks with an input of any size.
     """
-    parsed = parsed.persist()
-    try:
-        ok = parsed.where(F.col("reason").isNull()).select(*row_columns, "_version")
-        bad = parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
-        write_rows(ok, path, key, run, batch)
-        write_rejects(bad, path, run, batch)
-    finally:
-        parsed.unpersist()
+    ok = parsed.where(F.col("reason").isNull()).select(*row_columns, "_version")
+    bad = parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
+    write_rows(ok, path, key, run, batch)
+    write_rejects(bad, path, run, batch)
 
 
 def create_view(spark: SparkSession, name: str, path: str, columns: list[str], key: str = "_id") -> None:

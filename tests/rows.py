@@ -1,5 +1,6 @@
-"""Builders for small hand-made inputs. All names, ids and amounts here are
-made up for the tests."""
+"""Builders for small hand-made inputs. The charge line is a documented sample
+row of the public inpatient-charges dataset; all other names, ids and amounts
+are made up for the tests."""
 
 from __future__ import annotations
 

@@ -74,7 +74,8 @@ def test_publish_appends_to_topic_folder(spark, sf0001, workdir):
     first = jobs.publish_charge_files(spark, sf0001, topics, "charges.files")
     n = first.count()
     assert n > 0
-    assert jobs.publish_charge_files(spark, sf0001, topics, "charges.files").count() == 2 * n
+    assert jobs.publish_charge_files(spark, sf0001, topics, "charges.files").count() == n
+    assert spark.read.parquet(topics).count() == 2 * n
     assert os.path.isdir(os.path.join(topics, "topic=charges.files"))
 
 

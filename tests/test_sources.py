@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+from carepay.schemas import FEED_SCHEMA
 from carepay.session import checkpoint_folder
-from carepay.sources import read_feed, read_feed_stream, read_text_lines, spread
+from carepay.sources import read_feed, read_feed_stream, read_text_lines
 from carepay.sources.feeds import parse_topic_list
 from tests.rows import HEADER_LINE, charge_line
 from tests.test_streaming import write_slice
@@ -21,19 +23,17 @@ def test_batch_and_stream_read_only_chosen_topics(spark, workdir):
     folder = workdir + "/feed"
     write_slice(folder, "a.parquet", [("east", 0, 0, 0, charge_line()), ("west", 0, 0, 1, charge_line()), ("other", 0, 0, 2, "x")])
     assert {r.topic for r in read_feed(spark, folder, "east,west").collect()} == {"east", "west"}
-    stream = read_feed_stream(spark, folder, "*.parquet", topics=["west"])
+    stream = read_feed_stream(spark, folder, topics=["west"])
     q = stream.writeStream.format("memory").queryName("topic_pick").option("checkpointLocation", workdir + "/ck").trigger(availableNow=True).start()
     q.awaitTermination()
     assert [r.topic for r in spark.table("topic_pick").collect()] == ["west"]
 
 
-def test_spread_only_small_inputs(spark):
-    one = spark.range(100).coalesce(1)
-    spread_out = spread(one, 4)
-    assert spread_out.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4).rdd.getNumPartitions() == 6
+def test_rows_are_dealt_out_only_on_request(spark, workdir):
+    spark.createDataFrame([("east", 0, i, datetime.datetime(2025, 1, 1), "x") for i in range(20)], FEED_SCHEMA).coalesce(1).write.parquet(workdir + "/feed")
+    assert read_feed(spark, workdir + "/feed").rdd.getNumPartitions() == 1
+    dealt = read_feed(spark, workdir + "/feed", partitions=4)
+    assert dealt.rdd.getNumPartitions() == 4 and sorted(r.offset for r in dealt.collect()) == list(range(20))
 
 
 def test_checkpoint_folder_comes_from_the_session(spark):

@@ -17,7 +17,7 @@ from carepay.plans import payments as P
 from carepay.plans import report as R
 from carepay.schemas import CHARGE_COLUMNS, CHARGES_SCHEMA, PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from carepay.sources import read_feed, read_feed_stream
-from carepay.streaming import message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
+from carepay.streaming import latest_refresh, message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
 from tests.compare import normalized
 from tests.rows import BASE_TIME, charge_line, payment_line
 
@@ -67,7 +67,7 @@ def _charges(df):
 
 
 def _run(spark, source, table, checkpoint, after_batch=None):
-    stream = read_feed_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+    stream = read_feed_stream(spark, source, max_files_per_trigger=1)
     q = start_keyed_ingest(stream, C.parse_charge_messages, table, checkpoint, CHARGE_COLUMNS, after_batch=after_batch)
     q.awaitTermination()
     return q
@@ -141,14 +141,14 @@ def test_late_payment_never_replaces_newer(spark, workdir):
     write_slice(source, "a.parquet", [("p", 0, 0, 50, payment_line(f30="20.00"))])
     write_slice(source, "b.parquet", [("p", 1, 0, 40, payment_line(f30="10.00"))])
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
-    stream = read_feed_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+    stream = read_feed_stream(spark, source, max_files_per_trigger=1)
     start_keyed_ingest(stream, P.parse_payment_messages, table, workdir + "/ck", PAYMENT_COLUMNS).awaitTermination()
     assert [r.amount for r in jobs.read_payments_table(spark, table).collect()] == [20.0]
 
 
 def test_running_counts(spark, landed, workdir):
     out = workdir + "/counts"
-    stream = read_feed_stream(spark, landed, "*.parquet", max_files_per_trigger=1)
+    stream = read_feed_stream(spark, landed, max_files_per_trigger=1)
     start_message_counts(stream, out, workdir + "/ck").awaitTermination()
     got = {(r.topic, r.messages, r.last_published_at) for r in spark.read.parquet(out).collect()}
     want = {(r.topic, r.messages, r.last_published_at) for r in message_counts(read_feed(spark, landed)).collect()}
@@ -167,7 +167,7 @@ def test_live_report_equals_report_over_final_table(spark, landed, workdir):
 
     _run(spark, landed, table, workdir + "/ck", after_batch=counted)
     assert refreshes == [0, 1, 2]
-    live = spark.read.parquet(out)
+    live = latest_refresh(spark, out)
     want = R.provider_report(C.current_charges(C.parse_charge_messages(read_feed(spark, landed))))
     assert normalized([tuple(r) for r in live.collect()]) == normalized([tuple(r) for r in want.collect()])
 
@@ -176,7 +176,9 @@ def test_preview_keeps_three_records_per_batch(spark, workdir):
     source = workdir + "/feed"
     write_slice(source, "a.parquet", [("east", 0, i, i, charge_line(f1=str(10000 + i))) for i in range(5)])
     write_slice(source, "b.parquet", [("east", 0, 10, 10, charge_line())])
-    stream = read_feed_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+    for i, name in enumerate(("a.parquet", "b.parquet")):  # a stream takes the oldest file first
+        os.utime(os.path.join(source, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = read_feed_stream(spark, source, max_files_per_trigger=1)
     start_preview(stream, C.parse_charge_messages, workdir + "/preview", workdir + "/ck").awaitTermination()
     per_batch = {r.batch: r["count"] for r in spark.read.parquet(workdir + "/preview").groupBy("batch").count().collect()}
     assert per_batch == {0: 3, 1: 1}
