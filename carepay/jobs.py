@@ -273,6 +273,17 @@ def drg_price_spread(spark: SparkSession, source_dir: str, table: str | None = N
     return C.drg_price_spread(charges(spark, source_dir, table=table))
 
 
+def hospital_price_index(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Every hospital's charges against the usual prices of its own mix of diagnoses."""
+    return C.hospital_price_index(charges(spark, source_dir, table=table))
+
+
+def charge_legacy_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changes, key by key, on moving from the legacy parser's charges to the clean ones."""
+    legacy = C.current_charges(C.parse_charge_messages_legacy(charge_messages(spark, source_dir, CHARGE_TOPICS)))
+    return C.charge_table_differences(charges(spark, source_dir), legacy)
+
+
 def charge_release_changes(spark: SparkSession, source_dir: str, topics=None) -> DataFrame:
     """How each charge key's measures moved between successive accepted messages."""
     return C.charge_release_changes(C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS)))
@@ -667,6 +678,11 @@ def distinct_payers(spark: SparkSession, source_dir: str, table: str | None = No
     return P.distinct_payers(payments(spark, source_dir, table=table))
 
 
+def physician_profiles(spark: SparkSession, source_dir: str, physician_id: str | None = None) -> DataFrame:
+    """Name, specialty, payments, payers and total of every physician, or of one."""
+    return P.physician_profiles(P.parse_payment_messages(payment_messages(spark, source_dir)), physician_id)
+
+
 def payer_summary(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count, total and largest amount per payer."""
     return P.payer_summary(payments(spark, source_dir, table=table))
@@ -707,6 +723,11 @@ def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.payment_corrections(P.parse_payment_messages(payment_messages(spark, source_dir)))
 
 
+def payment_stream_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay between publication and load for every run of a streaming load, from its log ``payment_loads``."""
+    return FQ.load_delays(payment_messages(spark, source_dir), spark.read.parquet(table_path(source_dir, "payment_loads")))
+
+
 # Feed quality ---------------------------------------------------------------------
 
 

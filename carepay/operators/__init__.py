@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame operators shared by the batch and streaming jobs."""
 
 from carepay.operators.latest import latest_per_key, merge_keyed
-from carepay.operators.ranking import rank_all, top_k, top_k_per_group
+from carepay.operators.ranking import median_per_group, rank_all, top_k, top_k_per_group
 from carepay.operators.lookup import find_documents, count_matches
 from carepay.operators.export import clustered_copy, to_documents, write_documents
 
@@ -13,6 +13,7 @@ __all__ = [
     "find_documents",
     "latest_per_key",
     "merge_keyed",
+    "median_per_group",
     "rank_all",
     "top_k",
     "top_k_per_group",

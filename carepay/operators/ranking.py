@@ -66,6 +66,27 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     return ranked.drop("_part", "_pos", "_start")
 
 
+def median_per_group(df: DataFrame, group: Sequence[str], value: str, name: str, *more: Column) -> DataFrame:
+    """One row per group with the exact median of ``value`` (nulls left out) and the aggregates ``more``.
+
+    Median functions hold a group's values in one task. Here all rows are ranked
+    in one range-partitioned sort, and the middle one or two of each group are
+    looked up by their rank, so a group may hold any share of the rows.
+    """
+    ranked = rank_all(df, [*map(asc, group), asc(value)], "_at").checkpoint()
+    groups = ranked.groupBy(*group).agg(*more, F.min("_at").alias("_first"), F.count(value).alias("_n"))
+    names = [f"_group{i}" for i in range(len(group))]
+    middle = groups.where("_n > 0").select(
+        *[F.col(g).alias(n) for g, n in zip(group, names)],
+        F.explode(F.array(F.expr("_first + (_n - 1) div 2"), F.expr("_first + _n div 2"))).alias("_at"),
+    )
+    medians = middle.join(ranked.select("_at", F.col(value).alias("_value")), "_at").groupBy(*names).agg(F.avg("_value").alias(name))
+    same = F.lit(True)
+    for g, n in zip(group, names):
+        same = same & F.col(g).eqNullSafe(F.col(n))
+    return groups.join(medians, same, "left").drop("_first", "_n", *names)
+
+
 def desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 

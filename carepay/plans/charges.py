@@ -29,7 +29,7 @@ from carepay.functions import (
     unquote,
 )
 from carepay.functions.csv_fields import once_per_row, with_legacy_split, with_split_record
-from carepay.operators import latest_per_key, rank_all, top_k
+from carepay.operators import latest_per_key, median_per_group, top_k
 from carepay.operators.sequence import changed, with_previous
 from carepay.operators.ranking import asc, desc
 from carepay.schemas import CHARGE_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_MEASURES, CHARGE_TEXT_COLUMNS
@@ -211,28 +211,20 @@ def drg_price_spread(charges: DataFrame) -> DataFrame:
     charge, and the ratio of highest to lowest.
 
     A charge of 0.0 stands for one that could not be read and is left out of
-    the prices. The median is exact for a DRG of any size: all prices are
-    ranked in one range-partitioned sort, and the middle one or two of each
-    DRG are found by their rank.
+    the prices. The median is exact for a DRG of any size.
     """
     covered = F.col("avg_covered_charges")
     rows = charges.select("drg_definition", "provider_id", F.when(covered != 0, covered).alias("price"))
-    ranked = rank_all(rows, [asc("drg_definition"), asc("price")], "_at").checkpoint()
-    spread = ranked.groupBy("drg_definition").agg(
+    spread = median_per_group(
+        rows,
+        ["drg_definition"],
+        "price",
+        "median_covered",
         F.count_distinct("provider_id").alias("hospitals"),
         F.min("price").alias("min_covered"),
         F.max("price").alias("max_covered"),
-        F.min("_at").alias("_first"),
-        F.count("price").alias("_n"),
-    )
-    # Without a price the two middles are no ranks of the DRG.
-    middle = spread.where("_n > 0").select(
-        F.explode(F.array(F.expr("_first + (_n - 1) div 2"), F.expr("_first + _n div 2"))).alias("_at")
     )
-    medians = ranked.join(middle, "_at").groupBy("drg_definition").agg(F.avg("price").alias("median_covered"))
-    medians = medians.select(F.col("drg_definition").alias("_drg"), "median_covered")
-    joined = spread.join(medians, F.col("drg_definition").eqNullSafe(F.col("_drg")), "left")
-    return joined.select(
+    return spread.select(
         "drg_definition",
         "hospitals",
         "min_covered",
@@ -285,3 +277,50 @@ def charge_key_versions(parsed: DataFrame) -> DataFrame:
         F.min("published_at").alias("first_published_at"),
         F.max("published_at").alias("last_published_at"),
     )
+
+
+def hospital_price_index(charges: DataFrame) -> DataFrame:
+    """Per hospital, its charges against what all hospitals charge for the same diagnoses.
+
+    The usual price of a DRG is what all hospitals charge for it, divided by
+    their discharges. ``price_index`` is the hospital's charges divided by its
+    discharges at usual prices: 1.1 is ten percent dearer for its own mix. Rows
+    whose discharges or charge aren't above 0 (unreadable ones are 0) are left out.
+    """
+    covered, discharges = F.col("avg_covered_charges"), F.col("total_discharges")
+    rows = charges.where((covered > 0) & (discharges > 0)).select(
+        "provider_id", "drg_code", discharges.alias("discharges"), (covered * discharges).alias("charges")
+    )
+    # Hospitals and DRGs meet in one row each, so a DRG that all bill is no larger than the number of hospitals.
+    cells = rows.groupBy("provider_id", "drg_code").agg(exact_sum("discharges").alias("discharges"), exact_sum("charges").alias("charges"))
+    prices = cells.groupBy("drg_code").agg((exact_sum("charges") / exact_sum("discharges")).alias("usual_price"))
+    expected = cells.join(prices, "drg_code").withColumn("expected", F.col("discharges") * F.col("usual_price"))
+    return expected.groupBy("provider_id").agg(
+        exact_sum("discharges").alias("discharges"),
+        exact_sum("charges").alias("charges"),
+        exact_sum("expected").alias("expected_charges"),
+    ).withColumn("price_index", F.col("charges") / F.col("expected_charges"))
+
+
+def charge_table_differences(clean: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Keys that only one of two charges tables holds, or with other values in each.
+
+    ``differing_columns`` names the columns in the tables' order. A null and an
+    empty text are equal, since the legacy table writes empty fields as text.
+    """
+    columns = CHARGE_COLUMNS[1:]
+    sides = [t.select("_id", F.struct(*columns).alias(name)) for t, name in ((clean, "clean"), (legacy, "legacy"))]
+    both = sides[0].join(sides[1], "_id", "full")
+
+    def value(side: str, column: str) -> F.Column:
+        found = F.col(side)[column]
+        return found if column in CHARGE_MEASURES else F.coalesce(found, F.lit(""))
+
+    differing = F.array_compact(F.array(*[F.when(changed(value("clean", c), value("legacy", c)), F.lit(c)) for c in columns]))
+    status = F.when(F.col("legacy").isNull(), "clean_only").when(F.col("clean").isNull(), "legacy_only")
+    found = both.select("_id", status.alias("status"), differing.alias("differing_columns"))
+    return found.where(F.col("status").isNotNull() | (F.size("differing_columns") > 0)).select(
+        "_id",
+        F.coalesce("status", F.lit("different")).alias("status"),
+        F.when(F.col("status").isNull(), F.col("differing_columns")).alias("differing_columns"),
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepay.operators import median_per_group
+
 # Offsets per chunk of a topic partition; bounds the rows any window holds.
 CHUNK_OFFSETS = 1 << 20
 
@@ -41,3 +43,40 @@ def late_messages(messages: DataFrame, chunk: int = CHUNK_OFFSETS) -> DataFrame:
             (F.unix_micros("latest_before") - F.unix_micros("published_at")) / F.lit(1_000_000.0),
         )
     )
+
+
+def load_delays(messages: DataFrame, loads: DataFrame, width: int = 10_000) -> DataFrame:
+    """Per run of a micro-batch: messages loaded, and their middle and greatest delay in seconds.
+
+    ``loads`` has offset ranges by (batch_id, loaded_at, topic, partition). A run
+    is a (batch_id, loaded_at); a message in several of its ranges counts once,
+    and a run without messages has null delays.
+
+    Offsets are cut into blocks of ``width``, and ranges and messages are joined
+    by block: an equality join, where comparing offsets alone would pair every
+    message with every range. Ranges of a run that overlap are merged first, so
+    no message has to be counted out again.
+    """
+    run = ["batch_id", "loaded_at"]
+    part = Window.partitionBy(*run, "topic", "partition").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(part.rowsBetween(Window.unboundedPreceding, -1))
+    # Each range keeps only the offsets that no earlier one of its run has reached.
+    fresh = loads.withColumn("first_offset", F.greatest("first_offset", F.coalesce(reached + 1, "first_offset")))
+    fresh = fresh.where("first_offset <= last_offset")
+    block = lambda c: F.floor(F.col(c) / width)
+    ranges = fresh.withColumn("block", F.explode(F.sequence(block("first_offset"), block("last_offset"))))
+    sent = messages.select("topic", "partition", "offset", "published_at", block("offset").alias("block"))
+    loaded = ranges.join(sent, ["topic", "partition", "block"]).where("offset between first_offset and last_offset")
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("published_at")) / 1e6
+    delays = median_per_group(
+        loaded.select(*run, delay.alias("delay")),
+        run,
+        "delay",
+        "median_delay_seconds",
+        F.count(F.lit(1)).alias("messages"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    runs = loads.select(*run).distinct()
+    return runs.join(delays, run, "left").withColumn("messages", F.coalesce("messages", F.lit(0).cast("long"))).select(
+        *run, "messages", "median_delay_seconds", "max_delay_seconds"
+    )

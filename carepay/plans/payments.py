@@ -56,7 +56,8 @@ def _empty(c: F.Column) -> F.Column:
 def parse_payment_messages(messages: DataFrame) -> DataFrame:
     """Parses every message; keeps the message columns, adds ``reason``
     (null when accepted), the seven payment columns, the paying
-    manufacturer's id (``payer_id``, field 26) and ``_version``.
+    manufacturer's id (``payer_id``, field 26), the physician's full name
+    (``physician_name``, the filled ones of fields 6 to 9) and ``_version``.
 
     Rejection rules, first failing one wins: ``quotes``, ``field_count``
     (not exactly 49 fields, blank lines included), ``header`` (field 0 is
@@ -71,6 +72,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         ok=F.col("_quoted_ok"),
         n=F.size("_f"),
         change_type=_csv_value(field("_f", 0)),
+        physician_name=F.nullif(F.array_join(F.array_remove(F.array(*[unquote(field("_f", i)) for i in range(6, 10)]), ""), " "), F.lit("")),
         **{name: _csv_value(field("_f", i)) for name, i in pos.items()},
     )
     u = _parsed
@@ -88,7 +90,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         key.alias("_id"),
         *[u(name).alias(name) for name in ("physician_id", "date_payment", "payer")],
         parse_amount(u("amount")).alias("amount"),
-        *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id")],
+        *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id", "physician_name")],
         payment_version().alias("_version"),
     )
 
@@ -386,3 +388,31 @@ def payment_corrections(parsed: DataFrame) -> DataFrame:
         F.max("amount").alias("_high"),
     )
     return per_key.where(F.col("_low") != F.col("_high")).drop("_low", "_high")
+
+
+def physician_profiles(parsed: DataFrame, physician_id: str | None = None) -> DataFrame:
+    """Per physician: payments, paying manufacturers and total received, with
+    the name and specialty of the payment published last.
+
+    Totals count the current row of every payment, so re-sends and corrected
+    amounts count once.
+    """
+    ok = parsed.where(F.col("reason").isNull())
+    if physician_id is not None:
+        ok = ok.where(F.col("physician_id") == physician_id)
+    current = latest_per_key(ok.select("_id", "physician_id", "payer", "amount", "physician_name", "physician_specialty", "_version"), "_id")
+    profiles = current.groupBy("physician_id").agg(
+        F.max_by(F.struct("physician_name", "physician_specialty"), "_version").alias("last"),
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("payer").alias("payers"),
+        exact_sum("amount").alias("total"),
+    )
+    last = F.col("last")
+    return profiles.select(
+        "physician_id",
+        last["physician_name"].alias("name"),
+        last["physician_specialty"].alias("physician_specialty"),
+        "payments",
+        "payers",
+        "total",
+    )
