@@ -171,7 +171,7 @@ def similar_documents(
     met = met.select(
         F.col("meet.band").alias("band"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         "block", "words", "copies", F.col("meets.band").alias("bands"), "grams",
-    )
+    )
 
     def compare(table: pa.Table) -> pa.Table:
         names = table["words"].to_pylist()

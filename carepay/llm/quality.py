@@ -22,7 +22,7 @@ BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies",
     "enable javascript", "lorem ipsum", "subscribe to our newsletter", "sign up for our newsletter",
     "click here to", "powered by", "follow us on",
-)
+)
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:

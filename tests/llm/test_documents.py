@@ -46,7 +46,7 @@ def test_known_formats_and_random_strings_are_found(spark):
     found = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(s.kind, text[s.start : s.end]) for s in found[1]] == [
         ("assign", f"Token: '{KEY[:12]}"), ("access", "AKIA" + "X7" * 8), ("hex", "0123456789abcdef" * 2), ("random", KEY),
-    ]
+    ]
     assert found[2] == [] and found[3] == [] and found[4] == [] and found[None] == []
 
 
@@ -59,7 +59,7 @@ def test_random_strings_are_told_from_writing():
 
 
 def test_benchmark_words_equal_a_plain_search(spark, docs, texts):
-    items = [(1, " ".join((texts[3][1]).split()[5:30])), (2, " ".join(texts[8][1].split()[:12]).upper()), (3, "ab"), (4, None), (5, "!"), (None, " ".join(texts[5][1].split()[:11])), (2, " ".join(texts[9][1].split()[:10]))]
+    items = [(1, " ".join((texts[3][1]).split()[5:30])), (2, " ".join(texts[8][1].split()[:12]).upper()), (3, "ab"), (4, None), (5, "!"), (None, " ".join(texts[5][1].split()[:11])), (2, " ".join(texts[9][1].split()[:10]))]
     words = decontaminate.split_words
 
     def search(text):
