@@ -80,7 +80,7 @@ def test_a_clean_reload_leaves_no_rejects(spark, workdir):
         jobs.charge_stream_ingest, jobs.charge_stream_ingest_exact, jobs.payment_stream_ingest, jobs.charges_view,
         jobs.feed_message_counts, jobs.live_provider_report, jobs.live_nature_totals,
     ],
-)
+)
 def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, workdir, job):
     for name in ("charge_feed", "payment_feed"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")

@@ -66,7 +66,7 @@ def test_delays_count_a_message_once_in_each_run(spark):
         (1, "t", 0, 0, 9, at(10)), (1, "t", 0, 5, 11, at(10)), (1, "t", 0, 2, 3, at(10)),  # overlapping
         (1, "t", 0, 0, 11, at(20)),  # the same batch again
         (2, "t", 0, 12, 14, at(12)), (3, "t", 0, 500, 900, at(50)), (3, "u", 0, 0, 9, at(50)),
-    ]
+    ]
     frame = spark.createDataFrame(loads, "batch_id long, topic string, partition int, first_offset long, last_offset long, loaded_at timestamp")
     for width in (4, 10_000):
         got = {(r.batch_id, r.loaded_at): tuple(r)[2:] for r in load_delays(sent, frame, width).collect()}
