@@ -29,6 +29,7 @@ from carepay.operators import clustered_copy, merge_keyed, to_documents, write_d
 from carepay.plans import charge_files as CF
 from carepay.plans import feed_quality as FQ
 from carepay.plans import charges as C
+from carepay.plans import hospitals as H
 from carepay.plans import payments as P
 from carepay.plans import report as R
 from carepay.schemas import (
@@ -683,6 +684,12 @@ def physician_profiles(spark: SparkSession, source_dir: str, physician_id: str |
     return P.physician_profiles(P.parse_payment_messages(payment_messages(spark, source_dir)), physician_id)
 
 
+def hospital_industry_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments to every teaching hospital beside its inpatient charges."""
+    received = H.hospital_payments(P.parse_payment_messages(payment_messages(spark, source_dir)))
+    return H.hospital_industry_payments(received, charges(spark, source_dir))
+
+
 def payer_summary(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """Count, total and largest amount per payer."""
     return P.payer_summary(payments(spark, source_dir, table=table))

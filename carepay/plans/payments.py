@@ -57,7 +57,8 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
     """Parses every message; keeps the message columns, adds ``reason``
     (null when accepted), the seven payment columns, the paying
     manufacturer's id (``payer_id``, field 26), the physician's full name
-    (``physician_name``, the filled ones of fields 6 to 9) and ``_version``.
+    (``physician_name``, the filled ones of fields 6 to 9), the record id, the
+    certification number of a paid hospital (``hospital_id``, field 2) and ``_version``.
 
     Rejection rules, first failing one wins: ``quotes``, ``field_count``
     (not exactly 49 fields, blank lines included), ``header`` (field 0 is
@@ -72,6 +73,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         ok=F.col("_quoted_ok"),
         n=F.size("_f"),
         change_type=_csv_value(field("_f", 0)),
+        hospital_id=_csv_value(field("_f", 2)),
         physician_name=F.nullif(F.array_join(F.array_remove(F.array(*[unquote(field("_f", i)) for i in range(6, 10)]), ""), " "), F.lit("")),
         **{name: _csv_value(field("_f", i)) for name, i in pos.items()},
     )
@@ -90,7 +92,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         key.alias("_id"),
         *[u(name).alias(name) for name in ("physician_id", "date_payment", "payer")],
         parse_amount(u("amount")).alias("amount"),
-        *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id", "physician_name")],
+        *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id", "physician_name", "record_id", "hospital_id")],
         payment_version().alias("_version"),
     )
 
