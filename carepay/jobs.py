@@ -334,6 +334,19 @@ def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = N
     return tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
 
 
+def charge_release_loads(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the landed charge files into the batch-shape keyed table and
+    reports what each of them added, changed or left alone, in order of their names."""
+    table = table or tables.new_location(spark, "charges-batch")
+    tables.create_keyed_table(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
+    held = tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION, keep_version=True)
+    tables.workspace(spark)
+    # The report compares with the table as it is before the load.
+    report = CF.file_outcomes(charge_file_lines(spark, source_dir), held).checkpoint()
+    charge_batch_etl(spark, source_dir, table)
+    return report
+
+
 def publish_charge_files(
     spark: SparkSession,
     source_dir: str,

@@ -10,12 +10,13 @@ region named ``hospital_description`` and the key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepay.functions import csv_fields, field, is_well_quoted, join_key, nullif_empty, parse_money, unquote
 from carepay.functions.csv_fields import once_per_row, with_split_record
-from carepay.schemas import CHARGE_FIELD_COUNT, CHARGE_FILE_HEADER, CHARGE_MEASURES
+from carepay.operators import latest_per_key
+from carepay.schemas import CHARGE_BATCH_COLUMNS, CHARGE_FIELD_COUNT, CHARGE_FILE_HEADER, CHARGE_MEASURES
 
 
 def clean_line(line) -> F.Column:
@@ -119,3 +120,32 @@ def line_rejects(parsed: DataFrame) -> DataFrame:
         "value",
         "reason",
     )
+
+
+def file_outcomes(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """What every landed file does to a table that holds ``held`` (with ``_version``) and the files before it.
+
+    Per file, by name: its data ``lines``, those ``rejected``, the keys that it
+    ``added``, ``changed`` and left ``unchanged``, and the ``table_rows`` after it.
+    A row that is older than the table's own changes nothing, so a file loaded
+    again leaves all as it is.
+    """
+    parsed = parse_charge_lines(lines)
+    row = F.struct(*CHARGE_BATCH_COLUMNS[1:]).alias("row")
+    sent = latest_per_key(parsed.where(F.col("reason").isNull()), ["file_name", "_id"]).select("file_name", "_id", "_version", row)
+    present = held.select(F.lit(None).cast("string").alias("file_name"), "_id", "_version", row)
+    # A key has one row for each file that holds it, and one for the table.
+    earlier = Window.partitionBy("_id").orderBy(F.col("file_name").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    merged = present.unionByName(sent).withColumn("kept", F.max(F.struct("_version", "row")).over(earlier))
+    added = F.col("kept").isNull()
+    changed = ~added & (F.col("_version") > F.col("kept._version")) & ~F.col("row").eqNullSafe(F.col("kept.row"))
+    outcomes = merged.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        F.count_if(added).alias("added"), F.count_if(changed).alias("changed"), F.count_if(~added & ~changed).alias("unchanged")
+    )
+    read = parsed.groupBy("file_name").agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    files = lines.select("file_name").distinct().join(read, "file_name", "left").join(outcomes, "file_name", "left")
+    counts = ["lines", "rejected", "added", "changed", "unchanged"]
+    files = files.select("file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    # One row for each file is left here, so one task can add them up.
+    so_far = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return files.withColumn("table_rows", F.sum("added").over(so_far) + F.lit(held.count()))
