@@ -1,0 +1,128 @@
+"""Hashes of whole lines: one for their words in order, and a SimHash for lines that share most words."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…–—"
+_ASCII_MARKS = "".join(c for c in MARKS if c.isascii()).encode()
+_WIDE_MARKS = re.compile("[" + "".join(c for c in MARKS if not c.isascii()) + "]")
+_PLAIN = bytes.maketrans(b"123456789\t\x0b\x0c\r", b"000000000    ")
+_GAP = re.compile(b"[ \n]")
+#: Bytes of text whose words are hashed together, which bounds the arrays of a task and, with
+#: the weight of one more word, the sums of 16 bits.
+SLICE = 60_000
+MAX_WEIGHT = 4_096
+_LANES = np.uint64(0x0001000100010001)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def _mix(h: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all others."""
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return h ^ (h >> np.uint64(33))
+
+
+_BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def _slices(text: bytes) -> Iterator[bytes]:
+    """The text cut after a gap every ``SLICE`` bytes or so; only a longer word makes a longer slice."""
+    at = 0
+    while at < len(text):
+        gap = _GAP.search(text, at + SLICE)
+        end = gap.end() if gap else len(text)
+        yield text[at:end]
+        at = end
+
+
+def _word_hashes(a: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every word: a polynomial, taken from running sums over the whole slice."""
+    powers = np.cumprod(np.full(len(a), _BASE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[a] * powers)))
+    return _mix((sums[ends] - sums[starts]) * np.cumprod(np.full(len(a), _INVERSE))[starts])
+
+
+def _bit_sums(words: np.ndarray, weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Line x bit: the weights of words with the bit less those of words without it.
+
+    Four sums of 16 bits share a number; a slice has too few bytes for one to overflow.
+    """
+    packed = np.stack([np.add.reduceat(((words >> np.uint64(i)) & _LANES) * weights, firsts) for i in range(16)], axis=1)
+    ones = packed.view(np.uint16).reshape(len(firsts), 16, 4).transpose(0, 2, 1).reshape(len(firsts), 64)
+    return 2 * ones.astype(np.int64) - np.add.reduceat(weights, firsts).astype(np.int64)[:, None]
+
+
+def _finished(ids: np.ndarray, keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sims = np.packbits(sums > 0, axis=1, bitorder="little").view(np.int64).reshape(-1)
+    return ids.astype(np.int32), keys.view(np.int64), sims
+
+
+def hash_lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, hash of the words and SimHash of every line with a word.
+
+    Case and punctuation don't count, and all digits count as 0. A word weighs as much
+    in the SimHash as it has bytes, up to ``MAX_WEIGHT``.
+    """
+    plain = text.lower()
+    if not plain.isascii():
+        plain = _WIDE_MARKS.sub("", plain)
+    out = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    # The last line of a slice may go on in the next one, so it is carried: its number, words, key and sums.
+    line, carried = 0, None
+    for part in _slices(plain.encode("utf-8", "replace").translate(_PLAIN, _ASCII_MARKS)):
+        a = np.frombuffer(part, np.uint8)
+        edges = np.diff(np.concatenate(([0], (a != 0x20) & (a != 0x0A), [0])).astype(np.int8))
+        starts, ends, breaks = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), np.flatnonzero(a == 0x0A)
+        if len(starts):
+            ids = line + np.searchsorted(breaks, starts)
+            firsts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+            nth = np.arange(len(ids)) - np.repeat(firsts, np.diff(np.append(firsts, len(ids))))
+            goes_on = carried is not None and carried[0] == ids[0]
+            if goes_on:
+                nth[ids == ids[0]] += carried[1]
+            words = _word_hashes(a, starts, ends)
+            keys = np.add.reduceat(_mix(words + nth.astype(np.uint64) * _BASE), firsts)
+            sums = _bit_sums(words, np.minimum(ends - starts, MAX_WEIGHT).astype(np.uint64), firsts)
+            if goes_on:
+                keys[:1] += carried[2]
+                sums[:1] += carried[3]
+            elif carried:
+                out.append(_finished(np.array([carried[0]]), *carried[2:]))
+            out.append(_finished(ids[firsts][:-1], keys[:-1], sums[:-1]))
+            carried = ids[-1], nth[-1] + 1, keys[-1:], sums[-1:]
+        line += len(breaks)
+    if carried:
+        out.append(_finished(np.array([carried[0]]), *carried[2:]))
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+
+def with_line_hashes(docs: DataFrame, text: str) -> DataFrame:
+    """Every row with ``n_lines`` and ``lines`` (``line_no``, ``key``, ``sim`` of lines with a word) in place of its text."""
+    kept = docs.select(*[c for c in docs.columns if c != text], text)
+    names = [*kept.columns[:-1], "n_lines", "lines"]
+    line = "array<struct<line_no: int, key: bigint, sim: bigint>>"
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1]] + ["n_lines bigint", f"lines {line}"])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x.as_py() or "" for x in batch.column(batch.num_columns - 1)]
+            # Joined by a line break, short texts are hashed together.
+            counts = np.array([t.count("\n") + 1 for t in texts], np.int64)
+            first = np.cumsum(counts) - counts
+            numbers, keys, sims = hash_lines("\n".join(texts))
+            offsets = np.searchsorted(numbers, np.append(first, counts.sum())).astype(np.int32)
+            local = numbers - np.repeat(first, np.diff(offsets)).astype(np.int32)
+            found = pa.StructArray.from_arrays([pa.array(local, pa.int32()), pa.array(keys), pa.array(sims)], ["line_no", "key", "sim"])
+            arrays = [*batch.columns[:-1], pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), found)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return kept.mapInArrow(apply, schema)
