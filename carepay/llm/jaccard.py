@@ -180,7 +180,7 @@ def similar_documents(
         names, copies = table["words"].to_pylist(), table["copies"].to_numpy()
         grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
         size = np.array([len(g) for g in grams], np.float64)
-        both = shared_counts(grams)
+        both = shared_counts(grams).astype(np.float64)  # rounded to 32 bits, pairs right at the threshold would fall short of it
         linked = both * (1 + threshold) >= threshold * (size[:, None] + size[None, :]) - 1e-6
         np.fill_diagonal(linked, False)
         block, i, j = table["block"].to_numpy(), table["i"][0].as_py(), table["j"][0].as_py()
