@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepay.llm.lines import BROADCAST_ROWS
 from carepay.session import checkpoint_folder
 
 #: Exponents tried at once; each round narrows the bracket by this factor.
@@ -78,7 +79,7 @@ def mix_sources(
     max_repeats: float | None = 2.0,
     target_entropy: float | None = None,
     block_tokens: int = 1 << 20,
-    bins: int = 1024,
+    bins: int = 16,
     seed: int = 0,
 ) -> DataFrame:
     """The rows in the wanted proportion, with ``epoch``, ``block`` and ``place``.
@@ -88,28 +89,33 @@ def mix_sources(
     ``block_tokens`` tokens, ``place`` is a random number that orders a block. Read in
     the order (block, place), any stretch has the sources in proportion to their weights.
 
-    A source's documents are put in random order and cut into ``bins``; exact token sums
-    of the bins before a document's own decide its block, and whether the budget reaches
-    it in the last pass. So only sums are shuffled, a source of any size is spread over
-    all tasks, and equal rows go their way together. Null is a source like any other.
+    A source's documents are put in random order and cut into ``bins`` for each block;
+    exact token sums of the bins before a document's own decide its block, and whether
+    the budget reaches it in the last pass. So a block misses its budget by a bin of each
+    source at most, however many blocks there are. Only token counts and sums are
+    shuffled while the sums are few enough to be broadcast, a source of any size is spread
+    over all tasks, and equal rows go their way together. Null is a source like any other.
     """
     checkpoint_folder(docs.sparkSession)
     named = docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")))
     named = named.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c != source]))
-    # The upper bits choose the bin, so the order in a bin can come from the others.
-    binned = named.withColumn("_bin", F.floor((F.col("_hash") / F.lit(float(2**64)) + F.lit(0.5)) * bins).cast("int"))
-    sums = binned.groupBy("_source", "_bin").agg(F.sum(count_tokens(F.col(text))).alias("sum")).checkpoint()
-    totals = sums.groupBy("_source").agg(F.sum("sum").alias("tokens"))
+    counted = named.select("_source", "_hash", count_tokens(F.col(text)).alias("n")).checkpoint()
+    totals = counted.groupBy("_source").agg(F.sum("n").alias("tokens")).checkpoint()
     weights = source_weights(totals, max_repeats, target_entropy)
+    budget = weights.agg(F.max(F.col("tokens") * F.col("repeats") / F.col("weight"))).first()[0] or 1.0
+    blocks = max(1, round(budget / block_tokens))
+    # The upper bits choose the bin, so the order in a bin can come from the others.
+    in_bin = F.floor((F.col("_hash") / F.lit(float(2**64)) + F.lit(0.5)) * (blocks * bins))
+    sums = counted.groupBy("_source", in_bin.alias("_bin")).agg(F.sum("n").alias("sum"))
     before = F.sum("sum").over(Window.partitionBy("_source").orderBy("_bin")) - F.col("sum")
     plan = sums.withColumn("_before", before).join(weights, "_source")
-    plan = plan.select("_source", "_bin", "_before", F.col("tokens").alias("_tokens"), F.col("repeats").alias("_repeats"), "weight").checkpoint()
-    budget = plan.agg(F.max(F.col("_tokens") * F.col("_repeats") / F.col("weight"))).first()[0] or 1.0
-    blocks = max(1, round(budget / block_tokens))
+    plan = plan.select("_source", "_bin", "_before", F.col("tokens").alias("_tokens"), F.col("repeats").alias("_repeats")).checkpoint()
+    if plan.count() <= BROADCAST_ROWS:
+        plan = F.broadcast(plan)
     # How far the source's passes are when the bin comes up, from 0 to 1.
     progress = (F.col("epoch") + F.col("_before") / F.col("_tokens")) / F.col("_repeats")
     passes = F.sequence(F.lit(0), F.ceil(F.col("_repeats")).cast("int") - 1)
-    out = binned.join(plan.drop("weight"), ["_source", "_bin"])
+    out = named.withColumn("_bin", in_bin).join(plan, ["_source", "_bin"])
     out = out.withColumn("epoch", F.explode(passes)).withColumn("_progress", progress).where("_progress < 1")
     return out.select(
         *[F.col(c) for c in docs.columns if c not in ("epoch", "block", "place")],
