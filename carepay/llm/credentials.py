@@ -3,7 +3,9 @@
 Known formats are assignments (``token = ...``), access key ids and long runs of
 hexadecimal digits. Keys without such a mark are found by their randomness: every
 long unbroken string is tested against ordinary writing in the alphabet it seems
-to use, and a rule for many tests at once decides which strings stand out.
+to use, and a rule for many tests at once decides which strings stand out. In base 64
+the mix of upper case, lower case and digits gives keys away; the smaller alphabets
+lack it, so there the letters themselves are weighed too.
 """
 
 from __future__ import annotations
@@ -36,6 +38,23 @@ TEXT_REPEAT = 0.066
 TEXT_SWITCH = 0.15
 #: Correlation of neighbouring letter codes in writing, where vowels and consonants take turns.
 TEXT_SERIAL = -0.15
+#: Bits that a letter takes more or less than on average after another one: (vowel before, vowel now).
+#: In writing 58 in 100 letters after a consonant are vowels and 15 after a vowel, 40 overall.
+TURNS = {(a, b): -math.log2(x) for (a, b), x in {(0, 0): 0.42 / 0.6, (0, 1): 0.58 / 0.4, (1, 0): 0.85 / 0.6, (1, 1): 0.15 / 0.4}.items()}
+#: How often the letters a to z are written, in thousandths: English, French, German, Spanish, Italian, Polish.
+LETTERS = (
+    (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1),
+    (76, 9, 33, 37, 147, 11, 9, 7, 75, 6, 1, 55, 30, 71, 58, 25, 14, 67, 79, 72, 63, 18, 1, 4, 1, 3),
+    (65, 19, 27, 51, 164, 17, 30, 46, 66, 3, 14, 34, 25, 98, 26, 7, 1, 70, 73, 62, 42, 8, 19, 1, 1, 11),
+    (115, 22, 40, 50, 122, 7, 18, 7, 62, 5, 1, 50, 32, 67, 87, 25, 9, 69, 80, 46, 29, 11, 1, 2, 10, 5),
+    (117, 9, 45, 37, 118, 12, 16, 6, 101, 1, 1, 65, 25, 69, 98, 31, 5, 64, 50, 56, 30, 21, 1, 1, 1, 12),
+    (105, 17, 39, 37, 74, 1, 17, 10, 83, 18, 28, 26, 25, 62, 67, 24, 1, 52, 52, 25, 21, 1, 58, 1, 32, 49),
+)
+#: Bits that each letter or digit takes in each language; names and foreign words bring in the rare letters.
+LETTER_BITS = tuple(
+    {c: -math.log2(max(x, 3) / 1000) for c, x in zip("abcdefghijklmnopqrstuvwxyz", of, strict=True)} | dict.fromkeys("0123456789", math.log2(10))
+    for of in LETTERS
+)
 
 
 def _lower_tail(z: float) -> float:
@@ -46,10 +65,35 @@ def inferred_encoding(s: str) -> tuple[str, int]:
     return next((name, size) for name, pattern, size in ENCODINGS if pattern.fullmatch(s))
 
 
+def one_case_p_value(s: str, size: int) -> float:
+    """A bound on the chance that writing in one case and digits looks as random as ``s``.
+
+    Something that writing produces with chance p and random characters with chance q
+    is seen in writing at most p / q as often as in keys, so p / q bounds the p-value.
+    Writing is in one of several languages, all as likely, in which letters and digits
+    come in runs and vowels and consonants take turns; or it repeats its own characters,
+    as a pattern does.
+    """
+    low = s.lower()
+    switches = sum(a.isdigit() != b.isdigit() for a, b in zip(low, low[1:], strict=False))
+    runs = 1 - switches * math.log2(TEXT_SWITCH) - (len(s) - 1 - switches) * math.log2(1 - TEXT_SWITCH)
+    turns = sum(TURNS[a in "aeiou", b in "aeiou"] for a, b in zip(low, low[1:], strict=False) if a.isalpha() and b.isalpha())
+    languages = [sum(map(bits.__getitem__, low)) for bits in LETTER_BITS]
+    least = min(languages)
+    written = runs + turns + least - math.log2(sum(2.0 ** (least - bits) for bits in languages) / len(languages))
+    seen: dict[str, int] = {}
+    repeated = 0.0
+    for i, c in enumerate(low):
+        repeated -= math.log2((seen.get(c, 0) + 1 / 36) / (i + 1))
+        seen[c] = seen.get(c, 0) + 1
+    # One bit for the choice between two alphabets.
+    return 2.0 ** min(0.0, len(s) * math.log2(size) + 1 - min(written, repeated))
+
+
 def p_value(s: str) -> float:
     """The chance that ordinary writing of this length looks as random as ``s``.
 
-    Three statistics, each with its mean and spread in ordinary writing: the
+    For hexadecimal and base 32 see ``one_case_p_value``. For base 64, three statistics, each with its mean and spread in ordinary writing: the
     chi-squared distance of the letter counts from an even use of the inferred
     alphabet (low for keys), the runs of one kind of character (many for keys), and
     the serial correlation of character codes (nearer to 0 for keys). Stouffer's
@@ -58,6 +102,8 @@ def p_value(s: str) -> float:
     s = s.rstrip("=")
     n = len(s)
     name, size = inferred_encoding(s)
+    if name != "base64":
+        return one_case_p_value(s, size)
     counts: dict[str, int] = {}
     for c in s:
         counts[c] = counts.get(c, 0) + 1

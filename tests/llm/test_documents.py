@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from carepay.llm import credentials, decontaminate, language, quality
@@ -58,6 +59,24 @@ def test_random_strings_are_told_from_writing():
     assert not any(credentials.find_spans(f"see {k} here") for k in names)
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + "234567", string.ascii_letters + string.digits + "+/"])
+def test_random_keys_of_every_alphabet_are_found(alphabet):
+    # These keys are made up for the test.
+    rng = random.Random(6)
+    for length, least in ((32, 0.9), (40, 0.95), (64, 0.99)):
+        keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(500)]
+        assert sum(bool(credentials.find_spans(f"see {k} here")) for k in keys) >= least * len(keys), length
+
+
+def test_writing_in_one_case_with_numbers_is_no_key():
+    words = "the annual report of our regional water office shows how prices changed between spring and winter for small firms".split()
+    rng = random.Random(7)
+    names = ["".join([*rng.choices(words, k=5), str(rng.randint(22, 77)), *rng.choices(words, k=2)]) for _ in range(300)]
+    names += ["".join(rng.choices(["FACADE", "DECADE", "2024", "CAFE", "1999", "BED", "000000"], k=8)) for _ in range(300)]
+    names += ["A1" * 16, "0000000000000000000A", "20240115103000123456", "0123456789ABCDEF0123456789ABCDEF", "ABCD2345" * 4]
+    assert not [k for n in names for k in (n, n.upper()) if any(kind == "random" for _, kind, _ in credentials.find_spans(f"see {k} here"))]
+
+
 def test_benchmark_words_equal_a_plain_search(spark, docs, texts):
     items = [(1, " ".join((texts[3][1]).split()[5:30])), (2, " ".join(texts[8][1].split()[:12]).upper()), (3, "ab"), (4, None), (5, "!"), (None, " ".join(texts[5][1].split()[:11])), (2, " ".join(texts[9][1].split()[:10]))]
     words = decontaminate.split_words
