@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepay.llm import credentials, decontaminate, jaccard, language, lines, mixing, packing, quality, sharding, warc
+from carepay.llm import bpe, collocations, credentials, decontaminate, jaccard, language, lines, mixing, packing, quality, resampling, sharding, warc
 from carepay.session import checkpoint_folder
 
 
@@ -118,3 +118,25 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     mark = warc.write_archives(warc.capture_roles(pages), archives)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return warc.merge_index(warc.read_archives(spark, archives, mark), columns).select(*columns, "url_key", "captured_at")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    weighed = resampling.weigh_documents(docs, _table(spark, folder, "benchmark"), longest=1)
+    return resampling.draw_documents(weighed)
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best in each language."""
+    return collocations.mine_phrases(_table(spark, folder, "documents").select("lang", "text"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    encoded = bpe.encode_documents(_table(spark, folder, "documents"))
+    found = encoded.select(
+        F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256")).alias("row"), "ids"
+    )
+    decoded = bpe.decode_documents(found, keep=("row",))
+    return decoded.select("row.*", F.sha2("decoded", 256).alias("decoded_sha256"))
