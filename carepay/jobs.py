@@ -18,6 +18,7 @@ collects nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,10 @@ from carepay.schemas import (
     PAYMENT_COLUMNS,
     PAYMENTS_SCHEMA,
 )
-from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, table_path, write_kafka
-from carepay.streaming import message_counts, latest_refresh, report_refresher, write_refresh, start_keyed_ingest, start_message_counts, start_preview
+from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, read_numbered_lines, table_path, write_kafka
+from carepay.streaming import Target, message_counts, latest_refresh, report_refresher, write_refresh, start_ingest, start_keyed_ingest, start_message_counts, start_preview
+
+log = logging.getLogger(__name__)
 
 CHARGE_TOPICS = ["inpatient.charges.east", "inpatient.charges.west"]
 PAYMENT_TOPICS = ["openpay.general"]
@@ -66,6 +69,12 @@ FILE_VERSION = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 )
 
+#: The topics of each dataset, and how their messages become rows.
+DATASETS = {
+    "charges": (CHARGE_TOPICS, C.parse_charge_messages, CHARGE_COLUMNS, CHARGES_SCHEMA, CHARGE_VERSION),
+    "payments": (PAYMENT_TOPICS, P.parse_payment_messages, PAYMENT_COLUMNS, PAYMENTS_SCHEMA, PAYMENT_VERSION),
+}
+
 
 # Inputs --------------------------------------------------------------------
 
@@ -153,7 +162,7 @@ def ingest_charges(spark: SparkSession, source_dir: str, table: str | None = Non
     table = table or tables.new_location(spark, "charges")
     tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
     parsed = C.parse_charge_messages(charge_messages(spark, source_dir, topics or CHARGE_TOPICS))
-    tables.load_batch(parsed, table, "_id", CHARGE_COLUMNS, tables.input_run(source_dir))
+    tables.load_batch(parsed, table, "_id", CHARGE_COLUMNS, tables.input_run(spark, table_path(source_dir, "charge_feed")))
     return table
 
 
@@ -311,39 +320,45 @@ def charges_view(spark: SparkSession, source_dir: str, table: str | None = None,
 # Charges: files ------------------------------------------------------------------
 
 
-def charge_file_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed charge file lines table."""
+def charge_file_lines(spark: SparkSession, source_dir: str | None, csv_files: str | None = None) -> DataFrame:
+    """The lines of landed charge files: CSV files at ``csv_files``, a folder or pattern, or else the table of their lines."""
+    if csv_files:
+        return read_numbered_lines(spark, csv_files)
     return read_landed_lines(spark, table_path(source_dir, "charge_files"))
 
 
-def charge_batch_etl(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Loads the landed charge files into the batch-shape keyed table and
-    reads it back with the declared schema. Header names are checked first;
-    the same files again change nothing, others are merged in."""
+def charge_batch_etl(spark: SparkSession, source_dir: str | None, table: str | None = None, csv_files: str | None = None) -> DataFrame:
+    """Loads the landed charge files into the batch-shape keyed table, logs its
+    row count and reads it back with the declared schema. Header names are checked first;
+    the same files again change nothing, others are merged in. With ``csv_files``,
+    a folder or pattern, CSV files are loaded in place of the table of their lines."""
     table = table or tables.new_location(spark, "charges-batch")
-    lines = charge_file_lines(spark, source_dir)
+    lines = charge_file_lines(spark, source_dir, csv_files)
     bad = CF.header_problems(lines).limit(1).collect()
     if bad:
         raise ValueError("unexpected header in {}: {!r}".format(bad[0]["file_name"], bad[0]["header"]))
     parsed = CF.parse_charge_lines(lines)
     tables.create_keyed_table(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
-    run = tables.input_run(source_dir)
+    run = tables.input_run(spark, csv_files or table_path(source_dir, "charge_files"))
     ok = parsed.where(F.col("reason").isNull()).select(*CHARGE_BATCH_COLUMNS, "_version")
     tables.write_rows(ok, table, "_id", run, 0)
     tables.write_rejects(CF.line_rejects(parsed), table, run, 0)
-    return tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
+    loaded = tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
+    log.info("%d rows in %s", loaded.count(), table)
+    return loaded
 
 
-def charge_release_loads(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+def charge_release_loads(spark: SparkSession, source_dir: str | None, table: str | None = None, csv_files: str | None = None) -> DataFrame:
     """Merges the landed charge files into the batch-shape keyed table and
-    reports what each of them added, changed or left alone, in order of their names."""
+    reports what each of them added, changed or left alone, in order of their names.
+    ``csv_files`` is as in ``charge_batch_etl``."""
     table = table or tables.new_location(spark, "charges-batch")
     tables.create_keyed_table(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION)
     held = tables.read_current(spark, table, CHARGES_BATCH_SCHEMA, FILE_VERSION, keep_version=True)
     tables.workspace(spark)
     # The report compares with the table as it is before the load.
-    report = CF.file_outcomes(charge_file_lines(spark, source_dir), held).checkpoint()
-    charge_batch_etl(spark, source_dir, table)
+    report = CF.file_outcomes(charge_file_lines(spark, source_dir, csv_files), held).checkpoint()
+    charge_batch_etl(spark, source_dir, table, csv_files)
     return report
 
 
@@ -370,6 +385,46 @@ def publish_charge_files(
 # Streams -----------------------------------------------------------------------
 
 
+def ingest_all_topics(
+    spark: SparkSession,
+    messages: DataFrame,
+    location: str | None = None,
+    trigger: str | None = None,
+    query_name: str | None = None,
+) -> str:
+    """Streams the topics of both datasets in one job into the keyed tables
+    ``charges`` and ``payments`` under ``location``, and returns that. ``messages``
+    has the columns of the feed. Triggers and restarts are as in ``ingest_charges_stream``."""
+    location = location or tables.new_location(spark, "topics-ingest")
+    targets = []
+    for dataset, (topics, parser, columns, schema, version) in DATASETS.items():
+        table = location + "/" + dataset
+        tables.create_keyed_table(spark, table, schema, version)
+        targets.append(Target(table, parser, columns, topics))
+    query = start_ingest(messages, targets, _checkpoint(location), trigger, query_name=query_name)
+    if trigger in (None, "available_now"):
+        query.awaitTermination()
+    return location
+
+
+def topic_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """What became of every message that ``ingest_all_topics`` took in, per dataset and topic:
+    accepted or rejected, and how many current rows come from the topic. A message
+    loaded again, after a restart or in a replay, counts once."""
+    accounts = []
+    for dataset, (_, _, _, schema, version) in DATASETS.items():
+        table = location + "/" + dataset
+        current = tables.read_current(spark, table, schema, version, keep_version=True)
+        parts = [
+            tables.count_loaded(spark, table),
+            tables.read_rejects(spark, table).groupBy("topic").agg(F.count("*").alias("rejected")),
+            current.groupBy(F.col("_version.topic").alias("topic")).agg(F.count("*").alias("current_rows")),
+        ]
+        joined = parts[0].join(parts[1], "topic", "left").join(parts[2], "topic", "left").na.fill(0, ["rejected", "current_rows"])
+        accounts.append(joined.select(F.lit(dataset).alias("dataset"), "topic", "messages", (F.col("messages") - F.col("rejected")).alias("accepted"), "rejected", "current_rows"))
+    return accounts[0].unionByName(accounts[1])
+
+
 def feed_message_counts(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Tails both feeds as one stream and keeps a running count per topic."""
     out = out or tables.new_location(spark, "message-counts")
@@ -437,7 +492,7 @@ def ingest_payments(spark: SparkSession, source_dir: str, table: str | None = No
     table = table or tables.new_location(spark, "payments")
     tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
     parsed = P.parse_payment_messages(payment_messages(spark, source_dir))
-    tables.load_batch(parsed, table, "_id", PAYMENT_COLUMNS, tables.input_run(source_dir))
+    tables.load_batch(parsed, table, "_id", PAYMENT_COLUMNS, tables.input_run(spark, table_path(source_dir, "payment_feed")))
     if payer_copy:
         rebuild_payer_copy(spark, table, payer_copy)
     return table
@@ -743,9 +798,11 @@ def payment_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.payment_corrections(P.parse_payment_messages(payment_messages(spark, source_dir)))
 
 
-def payment_stream_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delay between publication and load for every run of a streaming load, from its log ``payment_loads``."""
-    return FQ.load_delays(payment_messages(spark, source_dir), spark.read.parquet(table_path(source_dir, "payment_loads")))
+def payment_stream_lag(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Delay between publication and load for every run of a streaming load, from
+    the log of the payments table at ``table``, or else from the table ``payment_loads``."""
+    loads = tables.read_loads(spark, table) if table else spark.read.parquet(table_path(source_dir, "payment_loads"))
+    return FQ.load_delays(payment_messages(spark, source_dir), loads)
 
 
 # Feed quality ---------------------------------------------------------------------

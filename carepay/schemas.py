@@ -132,3 +132,18 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# What a streamed table logs of its micro-batches; run and batch are folders.
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("seen", T.BinaryType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)

@@ -1,6 +1,7 @@
 """Readers for raw feeds, landed files and stored documents."""
 
 from carepay.sources.feeds import (
+    from_broker,
     read_feed,
     read_feed_stream,
     read_kafka,
@@ -8,10 +9,11 @@ from carepay.sources.feeds import (
     table_path,
     write_kafka,
 )
-from carepay.sources.files import read_csv_with_header, read_landed_lines, read_text_lines
+from carepay.sources.files import read_csv_with_header, read_landed_lines, read_numbered_lines, read_text_lines
 from carepay.sources.documents import read_documents
 
 __all__ = [
+    "from_broker",
     "read_csv_with_header",
     "read_documents",
     "read_feed",
@@ -19,6 +21,7 @@ __all__ = [
     "read_kafka",
     "read_kafka_stream",
     "read_landed_lines",
+    "read_numbered_lines",
     "read_text_lines",
     "table_path",
     "write_kafka",

@@ -65,7 +65,8 @@ def read_feed_stream(
     return _only_topics(reader.parquet(path), parse_topic_list(topics))
 
 
-def _from_kafka(df: DataFrame) -> DataFrame:
+def from_broker(df: DataFrame) -> DataFrame:
+    """Messages as a broker delivers them, with ``timestamp`` and a ``value`` of UTF-8 bytes, in the columns of a feed."""
     return df.select(
         "topic",
         "partition",
@@ -93,7 +94,7 @@ def read_kafka(
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return _from_kafka(reader.load())
+    return from_broker(reader.load())
 
 
 def read_kafka_stream(
@@ -119,7 +120,7 @@ def read_kafka_stream(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return _from_kafka(reader.load())
+    return from_broker(reader.load())
 
 
 def write_kafka(lines: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:

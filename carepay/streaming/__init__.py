@@ -1,12 +1,14 @@
 """Structured Streaming jobs: keyed ingest, live reports, counts, preview."""
 
-from carepay.streaming.ingest import start_keyed_ingest, stream_run_id
+from carepay.streaming.ingest import Target, start_ingest, start_keyed_ingest, stream_run_id
 from carepay.streaming.live import latest_refresh, report_refresher, write_refresh
 from carepay.streaming.counts import start_message_counts, message_counts
 from carepay.streaming.preview import start_preview
 
 __all__ = [
+    "Target",
     "message_counts",
+    "start_ingest",
     "start_keyed_ingest",
     "latest_refresh",
     "report_refresher",

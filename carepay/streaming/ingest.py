@@ -1,4 +1,4 @@
-"""Streaming ingest into a keyed table.
+"""Streaming ingest into keyed tables.
 
 Each micro-batch's
 rejects are written beside the table and its best row per key is written
@@ -12,8 +12,10 @@ resolve to the same current table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carepay import tables
@@ -41,26 +43,42 @@ def trigger_options(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
-def start_keyed_ingest(
+class Target(NamedTuple):
+    """A keyed table and how messages become its rows; ``topics`` are those it takes, None for all."""
+
+    table: str
+    parser: Parser
+    row_columns: list[str]
+    topics: list[str] | None = None
+    key: str = "_id"
+
+
+def start_ingest(
     messages: DataFrame,
-    parser: Parser,
-    table: str,
+    targets: list[Target],
     checkpoint: str,
-    row_columns: list[str],
-    key: str = "_id",
     trigger: str | None = None,
     after_batch: AfterBatch | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Starts a stream that keeps ``table`` current from ``messages``.
+    """Starts one stream that keeps several keyed tables current.
 
-    ``parser`` turns messages into rows with ``reason`` and ``_version``.
-    ``after_batch`` runs once a batch is stored (for example to refresh a
-    report). Returns the running query.
+    Each table stores the rows and rejects of its own topics, then logs which messages these
+    were. A message of a topic that no table takes stops the stream, so none is lost.
+    ``after_batch`` runs once a batch is stored (for example to refresh a report).
     """
+    taken = [t for target in targets for t in target.topics or []]
+    everything = any(target.topics is None for target in targets)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables.load_batch(parser(batch), table, key, row_columns, stream_run_id(batch), batch_id)
+        run = stream_run_id(batch)
+        unknown = [] if everything else batch.where(~F.coalesce(F.col("topic").isin(taken), F.lit(False))).select("topic").take(1)
+        if unknown:
+            raise ValueError("no table takes messages of topic {}".format(unknown[0]["topic"]))
+        for target in targets:
+            own = batch if target.topics is None else batch.where(F.col("topic").isin(target.topics))
+            tables.load_batch(target.parser(own), target.table, target.key, target.row_columns, run, batch_id)
+            tables.log_load(own, target.table, run, batch_id)
         if after_batch is not None:
             after_batch(batch, batch_id)
 
@@ -68,3 +86,22 @@ def start_keyed_ingest(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.trigger(**trigger_options(trigger)).start()
+
+
+def start_keyed_ingest(
+    messages: DataFrame,
+    parser: Parser,
+    table: str,
+    checkpoint: str,
+    row_columns: list[str],
+    key: str = "_id",
+    trigger: str | None = None,
+    after_batch: AfterBatch | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Starts a stream that keeps ``table`` current from ``messages``.
+
+    ``parser`` turns messages into rows with ``reason`` and ``_version``; the rest is as
+    in ``start_ingest``. Returns the running query.
+    """
+    return start_ingest(messages, [Target(table, parser, row_columns, key=key)], checkpoint, trigger, after_batch, query_name)

@@ -4,6 +4,7 @@ Layout of a keyed table at ``<path>``::
 
     <path>/rows/run=<run>/batch=<n>/part-*.parquet     candidate rows with _version
     <path>/rejects/run=<run>/batch=<n>/part-*.parquet  quarantined messages
+    <path>/loads/run=<run>/batch=<n>/part-*.parquet    which messages each run of a micro-batch loaded
 
 Every load or micro-batch writes the best row per key of its own input
 into its own ``run``/``batch`` partition and replaces what that holds, so retrying a batch rewrites the same partition and never duplicates it.
@@ -19,6 +20,7 @@ the per-key resolution, and ``read_current`` works on both.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,12 @@ from pyspark.sql import types as T
 
 from carepay.operators import latest_per_key
 from carepay.session import checkpoint_folder
-from carepay.schemas import REJECT_SCHEMA
+from carepay.schemas import LOAD_LOG_SCHEMA, REJECT_SCHEMA
 
 ROWS = "rows"
 COMPACTED = "compacted"
 REJECTS = "rejects"
+LOADS = "loads"
 
 
 def workspace(spark: SparkSession) -> str:
@@ -45,9 +48,16 @@ def new_location(spark: SparkSession, name: str) -> str:
     return "{}/carepay/{}-{}".format(workspace(spark), name, uuid.uuid4().hex[:12])
 
 
-def input_run(source: str) -> str:
-    """The run name of a batch load: the same input rewrites its partition, any other adds one."""
-    return "load-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+def input_run(spark: SparkSession, path: str) -> str:
+    """The run name of a batch load, made from the names, sizes and times of the files at ``path``.
+
+    Unchanged files rewrite their partition. Once a file is added, changed or taken away the
+    load adds a partition, so what the table has from files that are gone stays.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime")  # contents aren't read
+    found = files.agg(F.count("*"), F.bit_xor(each), F.sum(each.cast("decimal(38,0)"))).first()
+    return "load-" + hashlib.sha1(":".join(map(str, found)).encode()).hexdigest()[:16]
 
 
 def _write_partition(df: DataFrame, folder: str, run: str, batch: int, mode: str = "overwrite") -> None:
@@ -58,7 +68,8 @@ def _write_partition(df: DataFrame, folder: str, run: str, batch: int, mode: str
 def create_keyed_table(spark: SparkSession, path: str, row_schema: T.StructType, version_type: T.DataType) -> None:
     """Creates the keyed table's folders if missing; an existing table is left as is."""
     rows = T.StructType(list(row_schema.fields) + [T.StructField("_version", version_type)])
-    for sub, schema in ((ROWS, rows), (REJECTS, REJECT_SCHEMA)):
+    loads = T.StructType(LOAD_LOG_SCHEMA.fields[:-2])  # without the folders
+    for sub, schema in ((ROWS, rows), (REJECTS, REJECT_SCHEMA), (LOADS, loads)):
         _write_partition(spark.createDataFrame([], schema), path + "/" + sub, "init", 0, "ignore")
 
 
@@ -122,12 +133,52 @@ def read_compacted(
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined messages of a keyed table."""
+    """The quarantined messages of a keyed table, each once, however often it was loaded.
+
+    Messages that a load rejected stay when its input is gone or has been mended.
+    """
     schema = T.StructType(
         list(REJECT_SCHEMA.fields)
         + [T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())]
     )
-    return spark.read.schema(schema).parquet(path + "/" + REJECTS).select(*REJECT_SCHEMA.fieldNames())
+    return spark.read.schema(schema).parquet(path + "/" + REJECTS).select(*REJECT_SCHEMA.fieldNames()).distinct()
+
+
+def log_load(messages: DataFrame, path: str, run: str, batch: int) -> None:
+    """Adds to the table's log what a micro-batch has loaded, once it is stored.
+
+    One row for each topic partition and block of offsets: the first and last offset, and a
+    map with a bit for each message. A batch that runs again after a failure adds rows with a
+    later time. Only the messages' coordinates are read.
+    """
+    place = F.col("offset") + 1  # bits are numbered from 1
+    loads = messages.groupBy("topic", "partition", F.bitmap_bucket_number(place).alias("block")).agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("seen"),
+    )
+    at = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+    _write_partition(loads.withColumn("loaded_at", at), path + "/" + LOADS, run, batch, "append")
+
+
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(path + "/" + LOADS)
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The log of a streamed table: for each run of a micro-batch the offsets it loaded from every topic partition.
+
+    (batch_id, topic, partition, first_offset, last_offset, loaded_at), the offsets included.
+    """
+    log = _read_log(spark, path).groupBy(F.col("batch").alias("batch_id"), "run", "topic", "partition", "loaded_at")
+    ranges = log.agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+    return ranges.select("batch_id", "topic", "partition", "first_offset", "last_offset", "loaded_at")
+
+
+def count_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """(``topic``, ``messages``) that a streamed table has taken in, each counted once, however often it was loaded."""
+    seen = _read_log(spark, path).groupBy("topic", "partition", "block").agg(F.bitmap_count(F.bitmap_or_agg("seen")).alias("n"))
+    return seen.groupBy("topic").agg(F.sum("n").alias("messages"))
 
 
 def compact(

@@ -12,7 +12,7 @@ from carepay.functions import exact_sum, java_trim
 from carepay.plans import charges as C
 from carepay.plans import payments as P
 from carepay.schemas import CHARGE_COLUMNS, CHARGES_SCHEMA
-from tests.rows import charge_line, messages
+from tests.rows import charge_line, messages, payment_line
 
 
 def rows_of(df) -> list[str]:
@@ -64,16 +64,35 @@ def test_slices_loaded_in_turn_equal_one_load(spark, sf0001, workdir, name, load
     assert rows_of(loaded) == rows_of(direct(spark, sf0001))
 
 
-def test_a_clean_reload_leaves_no_rejects(spark, workdir):
+def test_what_was_rejected_stays_after_a_clean_reload(spark, workdir):
     source, table = workdir + "/in", workdir + "/table"
-    for lines, n in ((["junk", charge_line()], 1), ([charge_line()], 0)):
+    for lines in (["junk", charge_line()], [charge_line()], [charge_line()]):
         frame = messages(spark, lines).withColumn("topic", F.lit(jobs.CHARGE_TOPICS[0]))
         frame.write.mode("overwrite").parquet(source + "/charge_feed.parquet")
         jobs.ingest_charges(spark, source, table)
-        assert tables.read_rejects(spark, table).count() == n
+        assert [r.value for r in tables.read_rejects(spark, table).collect()] == ["junk"]
         assert jobs.read_charges_table(spark, table).count() == 1
 
 
+@pytest.mark.parametrize(
+    "name, topic, lines, load",
+    [
+        ("charge_feed", jobs.CHARGE_TOPICS[0], [charge_line(f1="1"), charge_line(f1="2")], lambda s, d, t: jobs.read_charges_table(s, jobs.ingest_charges(s, d, t))),
+        ("payment_feed", jobs.PAYMENT_TOPICS[0], [payment_line(f45="1"), payment_line(f45="2")], jobs.payment_ingest),
+    ],
+)
+def test_a_folder_with_other_files_adds_to_the_table(spark, workdir, name, topic, lines, load):
+    source, table = workdir + "/in", workdir + "/table"
+    for n, line in enumerate(lines, 1):
+        frame = messages(spark, ["junk", line]).withColumns({"topic": F.lit(topic), "partition": F.lit(n)})
+        frame.write.mode("overwrite").parquet(f"{source}/{name}.parquet")
+        for _ in range(2):  # loading the same files again changes nothing
+            assert load(spark, source, table).count() == n
+            assert tables.read_rejects(spark, table).count() == n
+    runs = spark.read.parquet(table + "/rows").where("run <> 'init'").select("run").distinct().count()
+    assert runs == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
