@@ -42,7 +42,18 @@ from carepay.schemas import (
     PAYMENTS_SCHEMA,
 )
 from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, read_numbered_lines, table_path, write_kafka
-from carepay.streaming import Target, message_counts, latest_refresh, report_refresher, write_refresh, start_ingest, start_keyed_ingest, start_message_counts, start_preview
+from carepay.functions import total
+from carepay.streaming import (
+    LiveSums,
+    Target,
+    change_recorder,
+    message_counts,
+    read_live_sums,
+    start_ingest,
+    start_keyed_ingest,
+    start_message_counts,
+    start_preview,
+)
 
 log = logging.getLogger(__name__)
 
@@ -448,17 +459,24 @@ def stream_preview(spark: SparkSession, source_dir: str, out: str | None = None,
     return spark.read.parquet(out + "/rows")
 
 
-def live_provider_report(spark: SparkSession, source_dir: str, table: str | None = None, every: int = 1) -> DataFrame:
-    """Streams charges into the keyed table and refreshes the report after
-    every ``every``-th micro-batch and when the stream stops; returns the
-    last refreshed report."""
+#: The cells of the hospital report, kept current beside a streamed charges table.
+REPORT_CELLS = LiveSums("provider_report", R.REPORT_DIMENSIONS, [source for _, source in R.REPORT_SUMS], CHARGES_SCHEMA, CHARGE_VERSION)
+
+
+def live_provider_report(spark: SparkSession, source_dir: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Streams charges into the keyed table, changes the report's cells with
+    every micro-batch and returns the report when the stream stops. While it
+    runs, ``read_provider_report`` gives the report as of the last batch."""
     table = table or tables.new_location(spark, "charges-live")
-    out = table + "/report"
-    refresh = report_refresher(lambda: R.provider_report(read_charges_table(spark, table)), out, every)
-    ingest_charges_stream(spark, source_dir, table, after_batch=refresh)
-    if every > 1:
-        write_refresh(R.provider_report(read_charges_table(spark, table)), out)
-    return latest_refresh(spark, out)
+    tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
+    ingest_charges_stream(spark, source_dir, table, after_batch=change_recorder(spark, table, REPORT_CELLS), max_files=max_files)
+    return read_provider_report(spark, table)
+
+
+def read_provider_report(spark: SparkSession, table: str) -> DataFrame:
+    """The report that ``live_provider_report`` keeps beside the table."""
+    cells = read_live_sums(spark, table, REPORT_CELLS)
+    return R.report_of_cells(cells.withColumnsRenamed({source: name for name, source in R.REPORT_SUMS}))
 
 
 # Payments: ingest --------------------------------------------------------------
@@ -577,17 +595,51 @@ def payer_clustered_copy(spark: SparkSession, source_dir: str, out: str | None =
     return spark.read.schema(PAYMENTS_SCHEMA).parquet(out)
 
 
-def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None = None, k: int = 5, every: int = 1) -> DataFrame:
-    """Streams payments into the keyed table and refreshes the top natures
-    by total after every ``every``-th micro-batch and when the stream stops;
-    returns the last refresh."""
+#: Amounts per nature of payment, kept current beside a streamed payments table.
+NATURE_TOTALS = LiveSums("nature_totals", ["nature_of_payment"], ["amount"], PAYMENTS_SCHEMA, PAYMENT_VERSION)
+
+
+def live_nature_totals(spark: SparkSession, source_dir: str, table: str | None = None, k: int = 5, max_files: int | None = None) -> DataFrame:
+    """Streams payments into the keyed table, changes the totals per nature with every
+    micro-batch and returns the top natures when the stream stops. While it
+    runs, ``read_nature_totals`` gives them as of the last batch."""
     table = table or tables.new_location(spark, "payments-live")
-    out = table + "/top_natures"
-    refresh = report_refresher(lambda: P.top_nature_total(read_payments_table(spark, table), k), out, every)
-    ingest_payments_stream(spark, source_dir, table, after_batch=refresh)
-    if every > 1:
-        write_refresh(P.top_nature_total(read_payments_table(spark, table), k), out)
-    return latest_refresh(spark, out)
+    tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
+    ingest_payments_stream(spark, source_dir, table, after_batch=change_recorder(spark, table, NATURE_TOTALS), max_files=max_files)
+    return read_nature_totals(spark, table, k)
+
+
+def read_nature_totals(spark: SparkSession, table: str, k: int = 5) -> DataFrame:
+    """The top natures by total that ``live_nature_totals`` keeps beside the table."""
+    sums = read_live_sums(spark, table, NATURE_TOTALS)
+    return P.top_totals(sums.select("nature_of_payment", total("amount").alias("total")), "nature_of_payment", k)
+
+
+#: The payments table with the recipient's state, and what each physician got from each payer there.
+PAYMENTS_BY_STATE_SCHEMA = T.StructType([*PAYMENTS_SCHEMA.fields, T.StructField("recipient_state", T.StringType())])
+PAID_BY_STATE = LiveSums("payment_map", ["recipient_state", "payer", "physician_id"], ["amount"], PAYMENTS_BY_STATE_SCHEMA, PAYMENT_VERSION)
+
+
+def payment_map_report(spark: SparkSession, source_dir: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Streams payments into the keyed table and keeps what each manufacturer pays in
+    each state, for a map of payments. A correction moves a payment whose state or payer
+    changed. While the stream runs, ``read_payment_map`` gives the map as of the last batch."""
+    table = table or tables.new_location(spark, "payments-map")
+    tables.create_keyed_table(spark, table, PAYMENTS_BY_STATE_SCHEMA, PAYMENT_VERSION)
+    start_keyed_ingest(
+        _stream(spark, source_dir, "payment_feed", PAYMENT_TOPICS, max_files),
+        P.parse_payment_messages,
+        table,
+        _checkpoint(table),
+        PAYMENTS_BY_STATE_SCHEMA.fieldNames(),
+        after_batch=change_recorder(spark, table, PAID_BY_STATE),
+    ).awaitTermination()
+    return read_payment_map(spark, table)
+
+
+def read_payment_map(spark: SparkSession, table: str) -> DataFrame:
+    """The map that ``payment_map_report`` keeps beside the table."""
+    return P.payment_map(read_live_sums(spark, table, PAID_BY_STATE))
 
 
 # Payments: queries -------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepay.functions import (
+    add_partial_sums,
     exact_sum,
     field,
     join_key,
@@ -22,6 +23,7 @@ from carepay.functions import (
     month_literal,
     month_wildcard,
     parse_amount,
+    total,
     unquote,
 )
 from carepay.functions.csv_fields import once_per_row, with_split_record
@@ -58,7 +60,8 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
     (null when accepted), the seven payment columns, the paying
     manufacturer's id (``payer_id``, field 26), the physician's full name
     (``physician_name``, the filled ones of fields 6 to 9), the record id, the
-    certification number of a paid hospital (``hospital_id``, field 2) and ``_version``.
+    certification number of a paid hospital (``hospital_id``, field 2), the recipient's
+    state (``recipient_state``, field 13, null where empty) and ``_version``.
 
     Rejection rules, first failing one wins: ``quotes``, ``field_count``
     (not exactly 49 fields, blank lines included), ``header`` (field 0 is
@@ -93,6 +96,7 @@ def parse_payment_messages(messages: DataFrame) -> DataFrame:
         *[u(name).alias(name) for name in ("physician_id", "date_payment", "payer")],
         parse_amount(u("amount")).alias("amount"),
         *[u(name).alias(name) for name in ("physician_specialty", "nature_of_payment", "payer_id", "physician_name", "record_id", "hospital_id")],
+        F.nullif(u("recipient_state"), F.lit("")).alias("recipient_state"),
         payment_version().alias("_version"),
     )
 
@@ -232,11 +236,15 @@ def top_specialty_rounded(payments: DataFrame, k: int = 5) -> DataFrame:
     return top_specialty_with_count(payments, k).select("physician_specialty", "total", "rank")
 
 
-def _total_top(payments: DataFrame, key: str, k: int, name: str = "total") -> DataFrame:
-    totals = payments.groupBy(key).agg(exact_sum("amount").alias(name))
+def top_totals(totals: DataFrame, key: str, k: int, name: str = "total") -> DataFrame:
+    """The k greatest totals, ties by key."""
     return top_k(totals, [desc(name), asc(key)], k)
 
 
+def _total_top(payments: DataFrame, key: str, k: int, name: str = "total") -> DataFrame:
+    return top_totals(payments.groupBy(key).agg(exact_sum("amount").alias(name)), key, k, name)
+
+
 def top_specialty_total(payments: DataFrame, k: int = 10) -> DataFrame:
     """Specialties by total amount; the missing specialty is a group."""
     return _total_top(payments, "physician_specialty", k)
@@ -258,6 +266,14 @@ def specialty_summary(payments: DataFrame) -> DataFrame:
     return rank_all(totals, [desc("total"), asc("physician_specialty")]).withColumn("rank", F.col("rank").cast("int"))
 
 
+def payment_map(paid: DataFrame) -> DataFrame:
+    """Per recipient's state and payer: payments, physicians and total, from the payments and
+    the partial sum of their amounts for each physician (``rows``, ``amount``)."""
+    return paid.groupBy("recipient_state", "payer").agg(
+        F.sum("rows").alias("payments"), F.count("physician_id").alias("physicians"), total(add_partial_sums("amount")).alias("total")
+    )
+
+
 def payer_summary(payments: DataFrame) -> DataFrame:
     return payments.groupBy("payer").agg(
         F.count(F.lit(1)).alias("cnt"),

@@ -96,8 +96,13 @@ def provider_report(charges: DataFrame, with_order: bool = True) -> DataFrame:
     it would otherwise each recompute it, since their column pruning
     differs and Spark cannot reuse the shuffle).
     """
-    checkpoint_folder(charges.sparkSession)
-    cells = _cell_sums(charges).checkpoint(eager=True)
+    return report_of_cells(_cell_sums(charges), with_order)
+
+
+def report_of_cells(cells: DataFrame, with_order: bool = True) -> DataFrame:
+    """The report of cells whose measures are partial sums, under the names of the report."""
+    checkpoint_folder(cells.sparkSession)
+    cells = cells.select(*REPORT_DIMENSIONS, *[n for n, _ in REPORT_SUMS]).checkpoint(eager=True)
     report = _attach_total(cells, cells, "provider_id", "provider_total")
     report = _attach_total(report, cells, "drg_definition", "drg_total")
     sums = [n for n, _ in REPORT_SUMS] + ["provider_total", "drg_total"]

@@ -117,6 +117,7 @@ PAYMENT_FIELD_POSITIONS = {
     "nature_of_payment": 34,
     "record_id": 45,
     "payer_id": 26,
+    "recipient_state": 13,
 }
 PAYMENT_FIELD_COUNT = 49
 PAYMENT_HEADER_FIRST_FIELD = "Change_Type"

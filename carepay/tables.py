@@ -60,7 +60,7 @@ def input_run(spark: SparkSession, path: str) -> str:
     return "load-" + hashlib.sha1(":".join(map(str, found)).encode()).hexdigest()[:16]
 
 
-def _write_partition(df: DataFrame, folder: str, run: str, batch: int, mode: str = "overwrite") -> None:
+def write_partition(df: DataFrame, folder: str, run: str, batch: int, mode: str = "overwrite") -> None:
     """Replaces one partition, also by no rows: the folder then holds a file with the schema alone."""
     df.write.mode(mode).parquet("{}/run={}/batch={}".format(folder, run, batch))
 
@@ -70,18 +70,18 @@ def create_keyed_table(spark: SparkSession, path: str, row_schema: T.StructType,
     rows = T.StructType(list(row_schema.fields) + [T.StructField("_version", version_type)])
     loads = T.StructType(LOAD_LOG_SCHEMA.fields[:-2])  # without the folders
     for sub, schema in ((ROWS, rows), (REJECTS, REJECT_SCHEMA), (LOADS, loads)):
-        _write_partition(spark.createDataFrame([], schema), path + "/" + sub, "init", 0, "ignore")
+        write_partition(spark.createDataFrame([], schema), path + "/" + sub, "init", 0, "ignore")
 
 
 def write_rows(rows: DataFrame, path: str, key: str, run: str, batch: int) -> None:
     """Writes the best row per key of ``rows`` (which carry ``_version``) as
     partition ``run``/``batch``; rewriting the same partition is idempotent."""
-    _write_partition(latest_per_key(rows, key), path + "/" + ROWS, run, batch)
+    write_partition(latest_per_key(rows, key), path + "/" + ROWS, run, batch)
 
 
 def write_rejects(rejects: DataFrame, path: str, run: str, batch: int) -> None:
     """Writes quarantined messages beside the table's rows."""
-    _write_partition(rejects, path + "/" + REJECTS, run, batch)
+    write_partition(rejects, path + "/" + REJECTS, run, batch)
 
 
 def _row_schema(row_schema: T.StructType, version_type: T.DataType) -> T.StructType:
@@ -158,7 +158,7 @@ def log_load(messages: DataFrame, path: str, run: str, batch: int) -> None:
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("seen"),
     )
     at = F.timestamp_micros(F.lit(time.time_ns() // 1000))
-    _write_partition(loads.withColumn("loaded_at", at), path + "/" + LOADS, run, batch, "append")
+    write_partition(loads.withColumn("loaded_at", at), path + "/" + LOADS, run, batch, "append")
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -194,9 +194,9 @@ def compact(
     skip most files and row groups."""
     current = read_current(spark, path, row_schema, version_type, key, keep_version=True)
     clustered = current.repartitionByRange(key).sortWithinPartitions(key)
-    _write_partition(clustered, out + "/" + ROWS, COMPACTED, 0)
+    write_partition(clustered, out + "/" + ROWS, COMPACTED, 0)
     rejects = read_rejects(spark, path)
-    _write_partition(rejects, out + "/" + REJECTS, COMPACTED, 0)
+    write_partition(rejects, out + "/" + REJECTS, COMPACTED, 0)
 
 
 def load_batch(

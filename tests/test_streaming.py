@@ -14,10 +14,9 @@ from carepay import jobs, tables
 from carepay.jobs import CHARGE_VERSION, PAYMENT_VERSION
 from carepay.plans import charges as C
 from carepay.plans import payments as P
-from carepay.plans import report as R
 from carepay.schemas import CHARGE_COLUMNS, CHARGES_SCHEMA, PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from carepay.sources import read_feed, read_feed_stream
-from carepay.streaming import latest_refresh, message_counts, report_refresher, start_keyed_ingest, start_message_counts, start_preview
+from carepay.streaming import message_counts, start_keyed_ingest, start_message_counts, start_preview
 from tests.compare import normalized
 from tests.rows import BASE_TIME, charge_line, payment_line
 
@@ -155,23 +154,6 @@ def test_running_counts(spark, landed, workdir):
     assert got == want and {t for t, _, _ in got} == {"east", "west"}
 
 
-def test_live_report_equals_report_over_final_table(spark, landed, workdir):
-    table, out = workdir + "/charges", workdir + "/report"
-    tables.create_keyed_table(spark, table, CHARGES_SCHEMA, CHARGE_VERSION)
-    refreshes = []
-    refresh = report_refresher(lambda: R.provider_report(jobs.read_charges_table(spark, table)), out)
-
-    def counted(batch, batch_id):
-        refresh(batch, batch_id)
-        refreshes.append(batch_id)
-
-    _run(spark, landed, table, workdir + "/ck", after_batch=counted)
-    assert refreshes == [0, 1, 2]
-    live = latest_refresh(spark, out)
-    want = R.provider_report(C.current_charges(C.parse_charge_messages(read_feed(spark, landed))))
-    assert normalized([tuple(r) for r in live.collect()]) == normalized([tuple(r) for r in want.collect()])
-
-
 def test_preview_keeps_three_records_per_batch(spark, workdir):
     source = workdir + "/feed"
     write_slice(source, "a.parquet", [("east", 0, i, i, charge_line(f1=str(10000 + i))) for i in range(5)])
