@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -151,8 +152,15 @@ def find_spans(text: str, rate: float = 1e-6) -> list[tuple[int, str, int]]:
     # Of letters in one case alone nothing is random in writing that can be told from a long word.
     loose = [m for m in CANDIDATE.finditer(text) if not m[0].isalpha() or not (m[0][1:].islower() or m[0].isupper())]
     if spans and loose:
-        taken = sorted((a, b) for a, _, b in spans)
-        loose = [m for m in loose if not any(a < m.end() and m.start() < b for a, b in taken)]
+        starts, ends = [], []  # of what is taken, apart from each other
+        for a, b in sorted((a, b) for a, _, b in spans):
+            if ends and a <= ends[-1]:
+                ends[-1] = max(b, ends[-1])
+            else:
+                starts.append(a)
+                ends.append(b)
+        free = lambda m, i: i == len(ends) or m.end() <= starts[i]
+        loose = [m for m in loose if free(m, bisect_right(ends, m.start()))]
     if loose:
         chosen = discoveries([(len(m[0]), p_value(m[0])) for m in loose], rate)
         spans += [(m.start(), "random", m.end()) for m, yes in zip(loose, chosen, strict=True) if yes]

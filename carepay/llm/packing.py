@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,19 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The tokenizer's pattern goes back over white space and runs out of memory on longer stretches.
+_GAP = re.compile(r"\s{4096}")
+
+
+def without_long_gaps(text: str) -> Iterator[str]:
+    """The text in parts, cut inside stretches of white space that are too long to tokenise at once."""
+    at = 0
+    for gap in _GAP.finditer(text):
+        yield text[at : gap.end()]
+        at = gap.end()
+    yield text[at:]
+
+
 class Capacities:
     """Open rows by free space, with a search tree for the tightest one that fits.
 
@@ -142,7 +156,8 @@ def pack_documents(
             id_kind = batch.column(0).type
             for i, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids.append(i)
-                tokens.append(np.array([*encode(value.as_py() or ""), end], kind))
+                found = [np.array(encode(part), kind) for part in without_long_gaps(value.as_py() or "")]
+                tokens.append(np.concatenate([*found, np.array([end], kind)]))
                 held += len(tokens[-1])
                 if held >= tokens_at_once:
                     yield from packed(ids, tokens, id_kind)

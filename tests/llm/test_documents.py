@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 import string
 from collections import Counter
@@ -117,3 +118,17 @@ def test_texts_without_letters_have_no_language(spark, empty, docs):
     assert [found[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and found[4].lang_pred == "aa"
     assert {r.lang_pred for r in language.identify(odd, language.train(empty)).collect()} == {"und"}
     assert language.identify(empty, language.train(docs)).count() == 0
+
+
+def test_a_long_list_of_checksums_is_searched_once(monkeypatch):
+    # Made-up checksums and names; random strings inside or beside a known format are told apart.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40))
+    text = "\n".join(rng.choice([f"token={key()}", key(), f"{rng.getrandbits(128):032x}", f"x{rng.getrandbits(128):032x}Y{key()}"]) for _ in range(300))
+    found = credentials.find_spans(text)
+    known = [(a, b) for a, kind, b in found if kind != "random"]
+    loose = [m for m in credentials.CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in known)]
+    assert 50 < len(loose) and {(a, b) for a, kind, b in found if kind == "random"} <= {m.span() for m in loose}
+    start = time.perf_counter()
+    credentials.find_spans("\n".join(f"{i:064x}  file{i}NameX.tar" for i in range(80_000)))
+    assert time.perf_counter() - start < 20
