@@ -857,6 +857,33 @@ def payment_stream_lag(spark: SparkSession, source_dir: str, table: str | None =
     return FQ.load_delays(payment_messages(spark, source_dir), loads)
 
 
+def payment_load_repair(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Finds the payment messages that a streaming load skipped or hasn't reached, loads
+    them into its table and log, and returns the stretches of offsets that were missing.
+
+    ``table`` is a streamed payments table with its own log. Without it the log is the
+    table ``payment_loads``, and a new table is first made from what that says was loaded."""
+    messages = payment_messages(spark, source_dir)
+    loads = tables.read_loads(spark, table) if table else spark.read.parquet(table_path(source_dir, "payment_loads"))
+    tables.workspace(spark)
+    narrow = messages.select("topic", "partition", "offset")
+    # The log is about to change, so what it lacks is stored first.
+    report = FQ.missing_stretches(FQ.with_load_state(narrow, loads)).checkpoint()
+    steps = {"repair-" + uuid.uuid4().hex: ~F.col("loaded")}
+    if not table:
+        table = tables.new_location(spark, "payments-repaired")
+        tables.create_keyed_table(spark, table, PAYMENTS_SCHEMA, PAYMENT_VERSION)
+        steps = {"logged": F.col("loaded")} | steps
+    elif report.isEmpty():
+        return report
+    placed = FQ.with_load_state(messages, loads)
+    for run, chosen in steps.items():
+        rows = placed.where(chosen).select(*messages.columns)
+        tables.load_batch(P.parse_payment_messages(rows), table, "_id", PAYMENT_COLUMNS, run)
+        tables.log_load(rows, table, run, 0)
+    return report
+
+
 # Feed quality ---------------------------------------------------------------------
 
 

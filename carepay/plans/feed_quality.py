@@ -80,3 +80,59 @@ def load_delays(messages: DataFrame, loads: DataFrame, width: int = 10_000) -> D
     return runs.join(delays, run, "left").withColumn("messages", F.coalesce("messages", F.lit(0).cast("long"))).select(
         *run, "messages", "median_delay_seconds", "max_delay_seconds"
     )
+
+
+def _covered(loads: DataFrame) -> DataFrame:
+    """The offset ranges of a load log, merged until none touch, per topic partition.
+
+    Each has the offset ``until`` which no later range begins, null for the last one. A range
+    before all offsets comes first, so that every message has one at or before it.
+    """
+    part = ["topic", "partition"]
+    ordered = Window.partitionBy(*part).orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int")
+    numbered = loads.select(*part, "first_offset", "last_offset", begins.alias("begins")).withColumn("n", F.sum("begins").over(ordered))
+    merged = numbered.groupBy(*part, "n").agg(F.min("first_offset").alias("start"), F.max("last_offset").alias("end"))
+    return merged.withColumn("until", F.lead("start").over(Window.partitionBy(*part).orderBy("n")))
+
+
+def with_load_state(messages: DataFrame, loads: DataFrame, width: int = 10_000) -> DataFrame:
+    """Messages with ``loaded``, whether a range of the log holds them, and ``n``, the number of
+    the merged range at or before them (0 before the first one).
+
+    As in ``load_delays`` ranges and messages meet by blocks of offsets, so each message is
+    compared with the few ranges of its block only.
+    """
+    part = ["topic", "partition"]
+    block = lambda c: F.floor(F.col(c) / width)
+    last = messages.groupBy(*part).agg(F.max("offset").alias("last"))
+    covered = _covered(loads)
+    first = last.join(covered.where("n = 1").select(*part, F.col("start").alias("until")), part, "left")
+    first = first.select(*part, F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("end"), "until", "last")
+    ranges = covered.join(last, part).select(*first.columns).unionByName(first)
+    ranges = ranges.withColumn("until", F.least(F.coalesce("until", F.col("last") + 1), F.col("last") + 1)).where("start < until")
+    ranges = ranges.withColumn("block", F.explode(F.sequence(block("start"), F.floor((F.col("until") - 1) / width)))).drop("last")
+    placed = messages.withColumn("block", block("offset")).join(ranges, [*part, "block"]).where("offset >= start and offset < until")
+    return placed.select(*messages.columns, (F.col("offset") <= F.col("end")).alias("loaded"), "n")
+
+
+def missing_stretches(placed: DataFrame) -> DataFrame:
+    """The longest runs of messages that no load took in, from ``with_load_state``.
+
+    ``state`` is ``skipped`` if a later message of the partition was loaded, else ``waiting``.
+    Messages are counted per range first, so only a row or two for each range is put in order.
+    """
+    part = ["topic", "partition"]
+    runs = placed.groupBy(*part, "n", "loaded").agg(F.count("*").alias("messages"), F.min("offset").alias("first"), F.max("offset").alias("last"))
+    in_order = Window.partitionBy(*part).orderBy("first")
+    every = Window.partitionBy(*part)
+    runs = runs.withColumns({
+        "stretch": F.count_if("loaded").over(in_order),
+        "loaded_to": F.max(F.when(F.col("loaded"), F.col("last"))).over(every),
+    })
+    found = runs.where("not loaded").groupBy(*part, "stretch", "loaded_to").agg(
+        F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("messages").alias("messages")
+    )
+    skipped = F.coalesce(F.col("loaded_to") > F.col("last_offset"), F.lit(False))
+    return found.select(*part, "first_offset", "last_offset", "messages", F.when(skipped, "skipped").otherwise("waiting").alias("state"))
