@@ -26,7 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepay import tables
-from carepay.operators import clustered_copy, merge_keyed, to_documents, write_documents, latest_per_key
+from carepay.operators import (
+    clustered_copy,
+    find_equal,
+    find_values,
+    latest_per_key,
+    merge_keyed,
+    read_grid,
+    to_documents,
+    write_documents,
+    write_grid,
+)
 from carepay.plans import charge_files as CF
 from carepay.plans import feed_quality as FQ
 from carepay.plans import charges as C
@@ -665,8 +675,20 @@ def physician_ids(spark: SparkSession, source_dir: str, table: str | None = None
     return P.physician_ids(payments(spark, source_dir, table=table))
 
 
-def physician_exact(spark: SparkSession, source_dir: str, physician_id: str = "48213", table: str | None = None) -> DataFrame:
-    """Payments to exactly this physician id."""
+LOOKUP_COLUMNS = ["payer", "physician_id"]
+
+
+def payment_lookup_copy(spark: SparkSession, source_dir: str, out: str | None = None, table: str | None = None) -> str:
+    """Writes a copy of the payments that serves lookups by payer as well as by physician, and returns its location."""
+    out = out or tables.new_location(spark, "payments-lookup")
+    write_grid(payments(spark, source_dir, table=table), LOOKUP_COLUMNS, out)
+    return out
+
+
+def physician_exact(spark: SparkSession, source_dir: str, physician_id: str = "48213", table: str | None = None, copy: str | None = None) -> DataFrame:
+    """Payments to exactly this physician id; reads only part of a ``payment_lookup_copy`` when given."""
+    if copy:
+        return P.physician_exact(find_equal(read_grid(spark, copy, PAYMENTS_SCHEMA, LOOKUP_COLUMNS), "physician_id", physician_id), physician_id)
     return P.physician_exact(payments(spark, source_dir, table=table), physician_id)
 
 
@@ -778,8 +800,10 @@ def lookup_match_counts(spark: SparkSession, source_dir: str, table: str | None
 DEFAULT_PAYER = "Helixor Biologics, Inc."
 
 
-def payer_exact(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER, table: str | None = None) -> DataFrame:
-    """Payments by exactly this payer name."""
+def payer_exact(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER, table: str | None = None, copy: str | None = None) -> DataFrame:
+    """Payments by exactly this payer name; reads only part of a ``payment_lookup_copy`` when given."""
+    if copy:
+        return P.payer_exact(find_equal(read_grid(spark, copy, PAYMENTS_SCHEMA, LOOKUP_COLUMNS), "payer", payer), payer, ["_id", "amount", "payer"])
     return P.payer_exact(payments(spark, source_dir, table=table), payer, ["_id", "amount", "payer"])
 
 
@@ -789,8 +813,12 @@ def find_payer(spark: SparkSession, source_dir: str, payer: str = DEFAULT_PAYER,
     return P.payer_exact(source, payer, ["_id", "payer", "amount", "nature_of_payment"])
 
 
-def payer_contains(spark: SparkSession, source_dir: str, text: str = "Biologics", table: str | None = None) -> DataFrame:
-    """Payments whose payer name contains the text, case-sensitive."""
+def payer_contains(spark: SparkSession, source_dir: str, text: str = "Biologics", table: str | None = None, copy: str | None = None) -> DataFrame:
+    """Payments whose payer name contains the text, case-sensitive. With a
+    ``payment_lookup_copy`` the names are searched first, then only their payments are read."""
+    if copy:
+        rows = read_grid(spark, copy, PAYMENTS_SCHEMA, LOOKUP_COLUMNS)
+        return P.payer_contains(find_values(rows, copy, "payer", F.col("payer").contains(text)), text)
     return P.payer_contains(payments(spark, source_dir, table=table), text)
 
 
