@@ -1,7 +1,7 @@
 """Copies of a table that serve lookups by several columns.
 
 Rows lie in a grid of folders, one number for each column, made from a hash of its value.
-A lookup by any one of the columns reads a single row of the grid and skips the rest, which
+A lookup by any one of the columns reads one strip of the grid and skips the rest, which
 sorting can give for one column only. Beside it lies a small list of the values of each
 column, so a search for part of a value finds the whole ones first.
 """
