@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import time
 import re
@@ -101,6 +102,14 @@ def test_benchmark_words_equal_a_plain_search(spark, docs, texts):
         assert Counter((r.n_words, r.n, tuple(r["items"])) for r in found.withColumn("n", decontaminate.hit_words()).collect()) == expected
 
 
+def test_pattern_tables_stay_near_the_size_of_the_benchmark():
+    texts = [prose(i, 200) for i in range(500)]
+    tables = decontaminate.build_patterns(texts, 10, 3)
+    assert len(pickle.dumps(tables)) < 15 * sum(map(len, texts))  # nearly every word of this prose is a new one
+    shared = decontaminate.split_words(f"{prose(9000, 7)} {texts[7]}")
+    assert [start for start, items in tables[-1].search(shared) if items == {7}] == list(range(7, 198))
+
+
 def test_held_out_languages_are_predicted(spark):
     letters = {"aa": "abcdefgh", "bb": "pqrstuvé", "cc": "aeioulmn", "dd": "xyzwkjhg", "ee": "абвгдежз", "ff": "dorsetab"}
     rows = [(i, prose(i, 30, chars), lang) for k, (lang, chars) in enumerate(letters.items()) for i in range(1000 * k, 1000 * k + 60)]
