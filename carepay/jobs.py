@@ -33,6 +33,7 @@ from carepay.operators import (
     latest_per_key,
     merge_keyed,
     read_grid,
+    stored,
     to_documents,
     write_documents,
     write_grid,
@@ -40,8 +41,11 @@ from carepay.operators import (
 from carepay.plans import charge_files as CF
 from carepay.plans import feed_quality as FQ
 from carepay.plans import charges as C
+from carepay.plans import estimates as E
 from carepay.plans import hospitals as H
+from carepay.plans import payers as PY
 from carepay.plans import payments as P
+from carepay.plans import peers as PE
 from carepay.plans import report as R
 from carepay.schemas import (
     CHARGE_BATCH_COLUMNS,
@@ -935,3 +939,31 @@ def late_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     lower offset of the same topic partition, and by how much."""
     both = charge_messages(spark, source_dir).unionByName(payment_messages(spark, source_dir))
     return FQ.late_messages(both)
+
+
+def payer_organisations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manufacturer ids and names joined into organisations, with the payments of each."""
+    return PY.payer_organisations(P.parse_payment_messages(payment_messages(spark, source_dir)))
+
+
+def payer_overlap(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Pairs of manufacturers that pay the same physicians, and how far their circles overlap."""
+    return PY.payer_overlap(payments(spark, source_dir, table=table))
+
+
+def hospital_peers(spark: SparkSession, source_dir: str, k: int = 10, table: str | None = None) -> DataFrame:
+    """For each hospital the ones with the most similar mix of diagnoses."""
+    return PE.hospital_peers(charges(spark, source_dir, table=table), k)
+
+
+def charge_estimates(spark: SparkSession, source_dir: str, out: str | None = None, table: str | None = None) -> DataFrame:
+    """What every charge should be, judging by the others.
+
+    Writes a copy of the charges table to ``out`` with unreadable charges filled in, and
+    logs how far the estimates are off readable charges.
+    """
+    found = stored(E.charge_estimates(charges(spark, source_dir, table=table)))
+    out = out or tables.new_location(spark, "charges-estimated")
+    E.with_estimated_charges(found).write.parquet(out)
+    log.info("charges with estimates written to %s; half of the estimates are off by no more than %s of the charge", out, E.typical_error(found))
+    return found.select("_id", E.CHARGE, "estimate")

@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame operators shared by the batch and streaming jobs."""
 
+from carepay.operators.components import connected_groups, stored
 from carepay.operators.latest import latest_per_key, merge_keyed
 from carepay.operators.ranking import median_per_group, rank_all, top_k, top_k_per_group
 from carepay.operators.lookup import find_documents, count_matches
@@ -8,6 +9,7 @@ from carepay.operators.grid import find_equal, find_values, read_grid, write_gri
 
 __all__ = [
     "clustered_copy",
+    "connected_groups",
     "count_matches",
     "to_documents",
     "write_documents",
@@ -18,6 +20,7 @@ __all__ = [
     "merge_keyed",
     "median_per_group",
     "rank_all",
+    "stored",
     "top_k",
     "read_grid",
     "top_k_per_group",
