@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepay.llm.components import stored
+from carepay.operators import stored
 from carepay.llm.phrase_counts import count_phrases
 from carepay.operators import top_k_per_group
 from carepay.operators.ranking import asc, desc
