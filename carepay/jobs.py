@@ -55,7 +55,7 @@ from carepay.schemas import (
     PAYMENT_COLUMNS,
     PAYMENTS_SCHEMA,
 )
-from carepay.sources import read_documents, read_feed, read_feed_stream, read_landed_lines, read_numbered_lines, table_path, write_kafka
+from carepay.sources import read_feed, read_feed_stream, read_landed_lines, read_numbered_lines, read_variants, table_path, variant_fields, write_kafka
 from carepay.functions import total
 from carepay.streaming import (
     LiveSums,
@@ -591,15 +591,11 @@ def payment_json_export(spark: SparkSession, source_dir: str, out: str | None =
 
 
 def document_scan(spark: SparkSession, source_dir: str, docs: str | None = None, table: str | None = None) -> DataFrame:
-    """Reads exported payment documents with types discovered from all of them."""
+    """Reads exported payment documents by path, with no schema declared: every value has its own type."""
     if docs is None:
         docs = tables.new_location(spark, "payment-docs")
         write_documents(to_documents(payments(spark, source_dir, table=table), "_id", PAYMENT_COLUMNS), docs)
-    found = read_documents(spark, docs)
-    cols = []
-    for name, dtype in ((f.name, f.dataType) for f in PAYMENTS_SCHEMA.fields):
-        cols.append((F.col(name) if name in found.columns else F.lit(None)).cast(dtype).alias(name))
-    return found.select(*cols)
+    return variant_fields(read_variants(spark, docs), {f.name: (f"$.{f.name}", f.dataType.simpleString()) for f in PAYMENTS_SCHEMA.fields})
 
 
 def payer_clustered_copy(spark: SparkSession, source_dir: str, out: str | None = None, table: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from carepay.sources.feeds import (
     write_kafka,
 )
 from carepay.sources.files import read_csv_with_header, read_landed_lines, read_numbered_lines, read_text_lines
-from carepay.sources.documents import read_documents
+from carepay.sources.documents import read_documents, read_variants, variant_fields, variant_schema
 
 __all__ = [
     "from_broker",
@@ -23,6 +23,9 @@ __all__ = [
     "read_landed_lines",
     "read_numbered_lines",
     "read_text_lines",
+    "read_variants",
     "table_path",
+    "variant_fields",
+    "variant_schema",
     "write_kafka",
 ]

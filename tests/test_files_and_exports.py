@@ -12,7 +12,7 @@ from carepay.operators import clustered_copy, latest_per_key, to_documents, writ
 from carepay.plans import charge_files as CF
 from carepay.plans import payments as P
 from carepay.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
-from carepay.sources import read_documents
+from carepay.sources import read_documents, read_variants, variant_fields, variant_schema
 from tests.compare import normalized
 from tests.rows import HEADER_LINE, charge_line, file_lines, messages, payment_line
 
@@ -116,6 +116,21 @@ def test_clustered_copy_same_rows_fewer_files_read(spark, workdir):
     assert [r._id for r in lookup.collect()] == [r._id for r in P.payer_exact(pay, "Orbel Therapeutics", ["_id"]).collect()]
 
 
+def test_documents_of_changing_shape_are_read_once(spark, workdir):
+    lines = [  # made up: an id of two types, a nested field that comes and goes, and text that is no document
+        '{"id":1,"at":{"city":"Ulm","no":[4,5]},"sum":2.5}', '{"id":"b","at":"Ulm","sum":1e3}', '{"id":null,"more":true}', "", "{broken", '{"id":1,"id":2}',
+    ]
+    with open(workdir + "/docs.json", "w") as f:
+        f.write("\n".join(lines))
+    docs = read_variants(spark, workdir + "/docs.json")
+    found = variant_fields(docs, {"id": ("$.id", "string"), "city": ("$.at.city", "string"), "second": ("$.at.no[1]", "int"), "sum": ("$.sum", "double")})
+    assert [tuple(r) for r in found.collect()] == [("1", "Ulm", 5, 2.5), ("b", None, None, 1000.0), *[(None,) * 4] * 3]
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert [r.value for r in docs.where("doc is null").collect()] == lines[4:]
+    schema = variant_schema(docs)
+    assert "id: VARIANT" in schema and "more: BOOLEAN" in schema
+
+
 def test_document_scan_fills_missing_fields(spark, workdir):
     path = workdir + "/docs"
     os.makedirs(path)
