@@ -47,6 +47,7 @@ from carepay.plans import payers as PY
 from carepay.plans import payments as P
 from carepay.plans import peers as PE
 from carepay.plans import report as R
+from carepay.plans import report_changes as RC
 from carepay.schemas import (
     CHARGE_BATCH_COLUMNS,
     CHARGE_COLUMNS,
@@ -493,6 +494,22 @@ def read_provider_report(spark: SparkSession, table: str) -> DataFrame:
     return R.report_of_cells(cells.withColumnsRenamed({source: name for name, source in R.REPORT_SUMS}))
 
 
+def provider_report_changes(spark: SparkSession, source_dir: str, table: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Streams charges into a table of each day's last values and returns, day by day,
+    the report's cells that were added, changed or removed. While the stream runs,
+    ``read_report_changes`` gives them as of the last batch, late messages included."""
+    table = table or tables.new_location(spark, "charges-daily")
+    tables.create_keyed_table(spark, table, RC.DAILY_SCHEMA, CHARGE_VERSION)
+    messages = _stream(spark, source_dir, "charge_feed", CHARGE_TOPICS, max_files)
+    start_keyed_ingest(messages, RC.parse_daily_charges, table, _checkpoint(table), RC.DAILY_SCHEMA.fieldNames(), key=RC.DAILY_KEY).awaitTermination()
+    return read_report_changes(spark, table)
+
+
+def read_report_changes(spark: SparkSession, table: str) -> DataFrame:
+    """The changes of the report in the table that ``provider_report_changes`` keeps."""
+    return RC.report_changes(tables.read_current(spark, table, RC.DAILY_SCHEMA, CHARGE_VERSION, RC.DAILY_KEY))
+
+
 # Payments: ingest --------------------------------------------------------------
 
 

@@ -50,7 +50,7 @@ class Target(NamedTuple):
     parser: Parser
     row_columns: list[str]
     topics: list[str] | None = None
-    key: str = "_id"
+    key: str | list[str] = "_id"
 
 
 def start_ingest(
@@ -94,7 +94,7 @@ def start_keyed_ingest(
     table: str,
     checkpoint: str,
     row_columns: list[str],
-    key: str = "_id",
+    key: str | list[str] = "_id",
     trigger: str | None = None,
     after_batch: AfterBatch | None = None,
     query_name: str | None = None,

@@ -73,7 +73,7 @@ def create_keyed_table(spark: SparkSession, path: str, row_schema: T.StructType,
         write_partition(spark.createDataFrame([], schema), path + "/" + sub, "init", 0, "ignore")
 
 
-def write_rows(rows: DataFrame, path: str, key: str, run: str, batch: int) -> None:
+def write_rows(rows: DataFrame, path: str, key: str | list[str], run: str, batch: int) -> None:
     """Writes the best row per key of ``rows`` (which carry ``_version``) as
     partition ``run``/``batch``; rewriting the same partition is idempotent."""
     write_partition(latest_per_key(rows, key), path + "/" + ROWS, run, batch)
@@ -105,7 +105,7 @@ def read_current(
     path: str,
     row_schema: T.StructType,
     version_type: T.DataType,
-    key: str = "_id",
+    key: str | list[str] = "_id",
     keep_version: bool = False,
 ) -> DataFrame:
     """The current rows: one per key, the greatest ``_version`` winning."""
@@ -202,7 +202,7 @@ def compact(
 def load_batch(
     parsed: DataFrame,
     path: str,
-    key: str,
+    key: str | list[str],
     row_columns: list[str],
     run: str,
     batch: int = 0,
