@@ -78,6 +78,13 @@ def test_documents_survive_encoding(docs, texts, empty):
     assert bpe.decode_documents(bpe.encode_documents(empty)).count() == 0
 
 
+def test_ids_without_a_token_decode_to_nothing(spark, vocabulary):
+    a, b = vocabulary.byte_ids[ord("a")], vocabulary.byte_ids[ord("b")]
+    rows = [(1, [a, None, b]), (2, [-1, b, 10**9]), (3, None), (4, []), (5, [a])]
+    found = bpe.decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)).collect()
+    assert {r.doc_id: r.decoded for r in found} == {1: "ab", 2: "b", 3: "", 4: "", 5: "a"}
+
+
 def phrases(rows, min_count, keep, longest=4, covered=80):
     counts, total = Counter(), Counter()
     for lang, text in rows:
