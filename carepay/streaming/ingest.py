all_topics_ingest: read each micro-batch once per table

Symptom: Loading two tables from one stream fetched every micro-batch seven times and parsed each message twice.
Evidence: On 0.07 GB (901,923 messages) the job read 7,034,640 rows and took 1,048 CPU seconds a GB; a micro-batch takes no filters or column selection down to its source, so the topic check, both load logs and the writes of rows and rejects each read all of it.
Fix: Each table parses its messages once and keeps them on the executors' disks until its rows, rejects and load log are written; the check for unknown topics is part of that read.
Effect: at 1 GB of input CPU 1139 -> 920 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.55 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5658 -> 3752 s, shuffle 6.91 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 29.33 -> 21.35 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1196 -> 955 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.55 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,10 @@ def trigger_options(trigger: str | None) -> dict:
 
 
 class Target(NamedTuple):
-    """A keyed table and how messages become its rows; ``topics`` are those it takes, None for all."""
+    """A keyed table and how messages become its rows; ``topics`` are those it takes, None for all.
+
+    ``parser`` gives a row for every message, rejected ones included, with its topic, partition and offset.
+    """
 
     table: str
     parser: Parser
@@ -66,19 +70,26 @@ def start_ingest(
     Each table stores the rows and rejects of its own topics, then logs which messages these
     were. A message of a topic that no table takes stops the stream, so none is lost.
     ``after_batch`` runs once a batch is stored (for example to refresh a report).
+
+    Each read of a micro-batch fetches all of it from the source again, whatever is filtered
+    or selected. So each table reads and parses it once, and its parsed messages stay on the
+    executors' disks until they are stored.
     """
-    taken = [t for target in targets for t in target.topics or []]
+    topic = F.col("topic")
     everything = any(target.topics is None for target in targets)
+    known = F.lit(True) if everything else topic.isin([t for target in targets for t in target.topics])
+    stop = F.raise_error(F.concat(F.lit("no table takes messages of topic "), F.coalesce(topic, F.lit("None"))))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         run = stream_run_id(batch)
-        unknown = [] if everything else batch.where(~F.coalesce(F.col("topic").isin(taken), F.lit(False))).select("topic").take(1)
-        if unknown:
-            raise ValueError("no table takes messages of topic {}".format(unknown[0]["topic"]))
         for target in targets:
-            own = batch if target.topics is None else batch.where(F.col("topic").isin(target.topics))
-            tables.load_batch(target.parser(own), target.table, target.key, target.row_columns, run, batch_id)
-            tables.log_load(own, target.table, run, batch_id)
+            own = batch if target.topics is None else batch.where(F.when(known, topic.isin(target.topics)).otherwise(stop))
+            parsed = tables.stored_columns(target.parser(own), target.row_columns).persist(StorageLevel.DISK_ONLY)
+            try:
+                tables.load_batch(parsed, target.table, target.key, target.row_columns, run, batch_id)
+                tables.log_load(parsed, target.table, run, batch_id)
+            finally:
+                parsed.unpersist()
         if after_batch is not None:
             after_batch(batch, batch_id)
 

@@ -199,6 +199,14 @@ def compact(
     write_partition(rejects, out + "/" + REJECTS, COMPACTED, 0)
 
 
+def stored_columns(parsed: DataFrame, row_columns: list[str]) -> DataFrame:
+    """What ``load_batch`` reads of a parsed input; only rejected messages keep their text."""
+    needed = parsed.select(*dict.fromkeys([*row_columns, "_version", *REJECT_SCHEMA.fieldNames()]))
+    if "value" in row_columns:
+        return needed
+    return needed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def load_batch(
     parsed: DataFrame,
     path: str,
@@ -211,7 +219,8 @@ def load_batch(
     rows (best per key) and its rejects.
 
     The input is scanned and parsed for each of the two writes: keeping it
-    would fill the executors' memory and disks with an input of any size.
+    would fill the executors' memory and disks with an input of any size. A
+    stream, whose source can limit the size of a micro-batch, keeps what it parsed.
     """
     ok = parsed.where(F.col("reason").isNull()).select(*row_columns, "_version")
     bad = parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
